@@ -1,8 +1,8 @@
 """Report periods: quarters and years as literal calendars.
 
 A period list depends only on the requested range, never on the data, so it is built on
-the driver and shipped inside the plan as a literal array. Each fact row then keeps the
-periods its rule counts it in with a higher-order ``filter``: no join against a spine.
+the driver and shipped inside the plan as a literal array. Each fact row is paired with the
+periods by ``explode`` and keeps those its rule counts it in: no join against a spine.
 """
 
 from __future__ import annotations
@@ -77,8 +77,10 @@ def in_periods(
         raise ValueError("no period lies inside the requested range")
     arr = period_array(periods)
     c, d, a = F.col(created), F.col(deleted), F.col(active)
-    kept = F.filter(arr, lambda p: F.coalesce(predicate(c, d, a, p["a"], p["b"]), F.lit(False)))
-    return df.withColumn("period", F.explode(kept))
+    # The period list is short and fixed by the request, so each row is paired with every
+    # period and the rule filters them, inside generated code.
+    out = df.withColumn("period", F.explode(arr))
+    return out.where(predicate(c, d, a, F.col("period.a"), F.col("period.b")))
 
 
 def period_frame(spark, periods: Sequence[Period]) -> DataFrame:

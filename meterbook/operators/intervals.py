@@ -47,16 +47,16 @@ def day_stretches(
     check_range(start, end)
     s, e = _date(start), _date(end)
     c, d = F.to_date(F.col(created)), F.to_date(F.col(deleted))
-    candidates = F.array(
-        s, e, F.date_add(c, -1), c, F.date_add(c, 1), F.date_add(d, -1), d, F.date_add(d, 1)
-    )
-    bounds = F.array_sort(
-        F.array_distinct(F.filter(candidates, lambda x: x.isNotNull() & (x >= s) & (x <= e)))
-    )
-    pairs = F.transform(
-        F.slice(bounds, 1, F.size(bounds) - 1),
-        lambda x, i: F.struct(x.alias("lo"), F.element_at(bounds, i + 2).alias("hi")),
-    )
+    # Candidates clipped into [start, end] (clipped ones coincide with the range ends),
+    # NULLs dropped, sorted and de-duplicated: built-in array functions, no lambdas, so
+    # the whole step stays in generated code.
+    candidates = [s, e] + [
+        F.least(F.greatest(x, s), e)
+        for x in (F.date_add(c, -1), c, F.date_add(c, 1), F.date_add(d, -1), d, F.date_add(d, 1))
+    ]
+    bounds = F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
+    n = F.size(bounds) - 1
+    pairs = F.arrays_zip(F.slice(bounds, 1, n).alias("lo"), F.slice(bounds, 2, n).alias("hi"))
     exploded = df.withColumn("_seg", F.explode(pairs))
     lo = F.col("_seg.lo")
     holds = predicate(F.col(created), F.col(deleted), F.col(active), midnight(lo), midnight(F.date_add(lo, 1)))

@@ -295,7 +295,7 @@ def used_before_cutoffs(ex: Extracts, cutoffs: Sequence[dt.date], site: Site, ho
     vals = reading_values(_readings(ex, site, home_only), KEY, "extraction_date", F.col("used_capacity"), "used")
     st = in_force_stretches(vals, KEY, "extraction_date")
     arr = F.array(*[F.lit(c) for c in cutoffs])
-    kept = F.filter(arr, lambda c: (F.col("extraction_date") < c) & (F.col("next_date").isNull() | (F.col("next_date") >= c)))
-    return st.select("collection_id", F.explode(kept).alias("cutoff"), "used").groupBy("cutoff", "collection_id").agg(
-        F.sum("used").alias("used")
-    )
+    c = F.col("cutoff")
+    paired = st.select("collection_id", "extraction_date", "next_date", "used", F.explode(arr).alias("cutoff"))
+    kept = paired.where((F.col("extraction_date") < c) & (F.col("next_date").isNull() | (F.col("next_date") >= c)))
+    return kept.groupBy("cutoff", "collection_id").agg(F.sum("used").alias("used"))
