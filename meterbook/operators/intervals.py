@@ -47,17 +47,17 @@ def day_stretches(
     check_range(start, end)
     s, e = _date(start), _date(end)
     c, d = F.to_date(F.col(created)), F.to_date(F.col(deleted))
-    # Candidates clipped into [start, end] (clipped ones coincide with the range ends),
-    # NULLs dropped, sorted and de-duplicated: built-in array functions, no lambdas, so
-    # the whole step stays in generated code.
+    # Candidates clipped into [start, end] (clipped ones, and missing ones, coincide with a
+    # range end), sorted and de-duplicated once per row with native array functions.
     candidates = [s, e] + [
-        F.least(F.greatest(x, s), e)
+        F.least(F.greatest(F.coalesce(x, s), s), e)
         for x in (F.date_add(c, -1), c, F.date_add(c, 1), F.date_add(d, -1), d, F.date_add(d, 1))
     ]
-    bounds = F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
-    n = F.size(bounds) - 1
-    pairs = F.arrays_zip(F.slice(bounds, 1, n).alias("lo"), F.slice(bounds, 2, n).alias("hi"))
-    exploded = df.withColumn("_seg", F.explode(pairs))
+    bounded = df.withColumn("_b", F.array_distinct(F.sort_array(F.array(*candidates))))
+    b = F.col("_b")
+    n = F.size(b) - 1
+    pairs = F.arrays_zip(F.slice(b, 1, n).alias("lo"), F.slice(b, 2, n).alias("hi"))
+    exploded = bounded.withColumn("_seg", F.explode(pairs)).drop("_b")
     lo = F.col("_seg.lo")
     holds = predicate(F.col(created), F.col(deleted), F.col(active), midnight(lo), midnight(F.date_add(lo, 1)))
     return (
