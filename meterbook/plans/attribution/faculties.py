@@ -60,22 +60,26 @@ def directory_index(directory: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     faculties of a mail (at most one per bin) are gathered, so a mail with very many entries
     costs no more memory than any other."""
     d = directory.select(
-        R.email_key(F.col("mail")).alias("mail_key"), "entry_no", "department_numbers", "display_names"
+        R.email_key(F.col("mail")).alias("mail_key"), "entry_no", "department_numbers",
+        F.try_element_at(F.col("display_names"), F.lit(1)).alias("first_name"),
     )
-    names = d.groupBy("mail_key").agg(
-        F.min_by(F.try_element_at(F.col("display_names"), F.lit(1)), F.col("entry_no")).alias("dir_display_name")
+    # Entries without numbers are kept (faculty NULL) so their display names still count.
+    nums = d.select(
+        "mail_key", "entry_no", "first_name", F.posexplode_outer("department_numbers").alias("pos", "number")
+    ).select(
+        "mail_key", "entry_no", "first_name", F.struct("entry_no", "pos").alias("at"),
+        F.when(F.col("number").isNotNull(), R.department_number_bin(F.col("number"), site)).alias("faculty"),
     )
-    bins = (
-        d.select("mail_key", "entry_no", F.posexplode("department_numbers").alias("pos", "number"))
-        .select("mail_key", F.struct("entry_no", "pos").alias("at"),
-                R.department_number_bin(F.col("number"), site).alias("faculty"))
-        .groupBy("mail_key", "faculty").agg(F.min("at").alias("at"))
-        .groupBy("mail_key")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "faculty"))).alias("_f"))
-        .select("mail_key", F.transform("_f", lambda x: x["faculty"]).alias("dir_faculties"))
+    per_faculty = nums.groupBy("mail_key", "faculty").agg(
+        F.min("at").alias("at"), F.min(F.struct("entry_no", "first_name")).alias("first_entry")
     )
-    return names.join(bins, "mail_key", "left").select(
-        "mail_key", F.coalesce("dir_faculties", _empty()).alias("dir_faculties"), "dir_display_name"
+    return per_faculty.groupBy("mail_key").agg(
+        F.sort_array(F.collect_list(F.when(F.col("faculty").isNotNull(), F.struct("at", "faculty")))).alias("_f"),
+        F.min("first_entry").alias("_e"),
+    ).select(
+        "mail_key",
+        F.col("_f.faculty").alias("dir_faculties"),
+        F.col("_e.first_name").alias("dir_display_name"),
     )
 
 
@@ -86,9 +90,9 @@ def with_directory_faculty(
     ``email``: NULL -> [Unknown]; not a home address -> [External]; no directory entry or no
     department numbers -> [Unknown]; else the directory's faculties."""
     key = f"_{prefix}key"
-    j = df.withColumn(key, R.email_key(F.col(email))).join(
-        index.withColumnRenamed("mail_key", key), key, "left"
-    )
+    # The index is joined as it is (not renamed), so several look-ups in one plan share
+    # one build of it.
+    j = df.withColumn(key, R.email_key(F.col(email))).join(index, F.col(key) == index["mail_key"], "left")
     e = F.col(email)
     home = e.isNotNull() & R.contains_home_exact(e, site)
     facs = (
@@ -101,7 +105,7 @@ def with_directory_faculty(
         j.withColumn(f"{prefix}faculties", facs)
         .withColumn(f"{prefix}faculty", F.element_at(F.col(f"{prefix}faculties"), 1))
         .withColumn(f"{prefix}display_name", F.when(home, F.col("dir_display_name")))
-        .drop(key, "dir_faculties", "dir_display_name")
+        .drop(key, "mail_key", "dir_faculties", "dir_display_name")
     )
 
 
