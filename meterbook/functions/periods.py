@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 Predicate = Callable[[Column, Column, Column, Column, Column], Column]
 
@@ -84,6 +83,3 @@ def midnight(day: Column) -> Column:
     """Midnight at the start of a date, as a zone-less timestamp."""
     return day.cast("timestamp_ntz")
 
-
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)

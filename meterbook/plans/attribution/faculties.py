@@ -14,8 +14,6 @@ from meterbook.config import DEFAULT_SITE, Site
 from meterbook.functions import attribution as R
 from meterbook.sources.tables import Extracts
 
-def _empty():
-    return F.array().cast("array<string>")
 
 
 def department_faculty(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.config import DEFAULT_SITE, Site
 from meterbook.functions import periods as P
 from meterbook.functions.attribution import contains_home_any_case
-from meterbook.functions.periods import midnight
-from meterbook.operators.intervals import daily_sums, day_stretches, running_state, expand_days, dense_grid
-from meterbook.operators.intervals import stretch_deltas, _date
+from meterbook.operators.intervals import _date, daily_sums, day_stretches, dense_grid, expand_days, running_state
 from meterbook.operators.sweep import distinct_daily
 from meterbook.plans.attribution.faculties import home_projects, latest_revisions, project_faculty_map
 from meterbook.sources.tables import Extracts
@@ -53,7 +51,7 @@ def daily_vcpus_used_by_faculty(ex: Extracts, start: Day, end: Day, site: Site =
     return out.select("day", "faculty", "vcpus")
 
 
-def cell_label(c) -> F.Column:
+def cell_label(c: Column) -> Column:
     """NULL and empty cells both read as the text NULL."""
     return F.when(c.isNull() | (c == ""), F.lit("NULL")).otherwise(c)
 

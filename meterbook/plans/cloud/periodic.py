@@ -30,8 +30,6 @@ def _instances(ex: Extracts) -> DataFrame:
     return ex.vm_instance.select("id", "project_id", "created_by", "cell_name", "vcpus", "created", "deleted", "active")
 
 
-def _quarter_cols(periods_col: str = "period") -> list[Column]:
-    return [F.col(f"{periods_col}.last").alias("quarter_end"), F.col(f"{periods_col}.label").alias("label")]
 
 
 def _dense(spark, periods: Sequence[Period], categories: Sequence[str], key: str) -> DataFrame:
