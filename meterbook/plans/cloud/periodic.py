@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterbook.config import DEFAULT_SITE, Site
 from meterbook.functions import periods as P
 from meterbook.functions.attribution import contains_home_any_case, email_key, for_code_faculty
-from meterbook.operators.calendar import Period, in_periods, period_frame, quarters, years
+from meterbook.operators.calendar import Period, in_periods, period_array, period_frame, quarters, years
 from meterbook.plans.attribution.faculties import (
     _with_dominant, directory_index, home_projects, latest_revisions, owner_fallback_faculty,
     project_faculty_map, with_directory_faculty,
@@ -54,18 +54,23 @@ def quarterly_activity_figures(ex: Extracts, from_date: Day, to_date: Day, site:
     pid = F.col("project_id")
     home = F.coalesce(F.col("_home"), F.lit(False))
     home_user = F.coalesce(contains_home_any_case(F.col("_email"), site), F.lit(False))
-    loose = in_periods(rows, qs, P.loose).groupBy(F.col("period.last").alias("quarter_end")).agg(
-        F.count_distinct(pid).alias("projects_active")
-    )
-    per = in_periods(rows, qs, P.period).groupBy(F.col("period.last").alias("quarter_end")).agg(
-        F.count_distinct(F.when(home & ~F.col("_personal"), pid)).alias("approved_home_projects"),
-        F.count_distinct(F.when(home, pid)).alias("home_projects"),
-        F.count_distinct(F.when(home_user, pid)).alias("projects_with_home_users"),
-        F.count_distinct(email_key(F.col("_email"))).alias("admins_active"),
-        F.count_distinct(F.when(home_user, F.col("created_by"))).alias("home_users_active"),
+    # One pairing of rows with quarters serves both rules: each count picks its rule.
+    paired = rows.withColumn("period", F.explode(period_array(qs)))
+    c, d, a = F.col("created"), F.col("deleted"), F.col("active")
+    is_loose = F.coalesce(P.loose(c, d, a, F.col("period.a"), F.col("period.b")), F.lit(False))
+    is_period = F.coalesce(P.period(c, d, a, F.col("period.a"), F.col("period.b")), F.lit(False))
+    paired = paired.withColumn("_l", is_loose).withColumn("_p", is_period).where(F.col("_l") | F.col("_p"))
+    per = F.col("_p")
+    counts = paired.groupBy(F.col("period.last").alias("quarter_end")).agg(
+        F.count_distinct(F.when(F.col("_l"), pid)).alias("projects_active"),
+        F.count_distinct(F.when(per & home & ~F.col("_personal"), pid)).alias("approved_home_projects"),
+        F.count_distinct(F.when(per & home, pid)).alias("home_projects"),
+        F.count_distinct(F.when(per & home_user, pid)).alias("projects_with_home_users"),
+        F.count_distinct(F.when(per, email_key(F.col("_email")))).alias("admins_active"),
+        F.count_distinct(F.when(per & home_user, F.col("created_by"))).alias("home_users_active"),
     )
     spine = period_frame(spark, qs).select(F.col("last").alias("quarter_end"), "label")
-    out = spine.join(loose, "quarter_end", "left").join(per, "quarter_end", "left")
+    out = spine.join(counts, "quarter_end", "left")
     cols = ["projects_active", "approved_home_projects", "home_projects", "projects_with_home_users",
             "admins_active", "home_users_active"]
     return out.select("quarter_end", "label", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
