@@ -9,6 +9,7 @@ exports) also write it, under a fresh folder of the session's shared work folder
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from meterbook.sources import sinks
 from meterbook.sources.tables import Extracts
 from meterbook.streaming import feeds
 
+log = logging.getLogger(__name__)
+
 # Standard parameters: the extracts were taken at 2017-01-01 00:00.
 AS_OF = dt.date(2017, 1, 1)
 CLOUD_START = dt.date(2013, 1, 1)
@@ -96,8 +99,10 @@ def project_faculty_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     ex = _ex(spark, sf_dir)
     rows = A.attribute_projects(ex)
     table = sinks.SnapshotTable(spark, _stored(spark, "project_faculty"), rows.schema)
-    table.insert_absent(rows, ["project_id"])
-    return table.read()
+    _, added = table.insert_absent(rows, ["project_id"])
+    stored = table.read()
+    log.info("attributed %d new projects; %d attributed in total", added.count(), stored.count())
+    return stored
 
 
 # cloud, daily

@@ -164,8 +164,10 @@ def write_csv(df: DataFrame, path: str, allowed: Sequence[str] | None = None, se
 
 
 def write_sections(df: DataFrame, path: str, section: str = "section", sep: str = "\t") -> str:
-    """One delimited text file with a header per value of ``section``."""
-    df.write.mode("errorifexists").partitionBy(section).option("header", True).option(
+    """One delimited text file with a header per value of ``section``. Meant for sectioned
+    summaries, whose sections hold a handful of rows each: a section's rows are brought to
+    one task so that it is written as one file."""
+    df.repartition(section).write.mode("errorifexists").partitionBy(section).option("header", True).option(
         "sep", sep
     ).csv(path)
     return path

@@ -78,3 +78,28 @@ def test_keyed_upsert_leaves_exactly_the_new_days(spark, data_dir, tmp_dir):
     out = RT.top_twenty_store(ex, os.path.join(tmp_dir, "k"), [("2016-12-01", "2016-12-20"), ("2016-12-10", "2017-01-01")])
     want = daily_top_twenty_projects(ex, "2016-12-01", "2017-01-01")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_series_has_one_sorted_point_per_day(spark, data_dir):
+    ex = Extracts(spark, os.path.join(data_dir, "sf0.001"))
+    daily = daily_vcpus_used_by_faculty(ex, "2016-01-01", "2017-01-01")
+    sliced = RT.report_slice(daily, "2016-12-31", 3)
+    assert sliced.agg(F.min("day")).first()[0] == D(2016, 9, 30)
+    series = {r["faculty"]: r["points"] for r in RT.report_series(sliced).collect()}
+    assert len(series) == 13
+    for faculty, points in series.items():
+        ms = [p["ms"] for p in points]
+        assert ms == sorted(ms) and len(ms) == 93
+        assert ms[0] == int(dt.datetime(2016, 9, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    want = {(r["faculty"], r["day"]): r["vcpus"] for r in sliced.collect()}
+    first = {f: p[0]["value"] for f, p in series.items()}
+    assert all(first[f] == want[(f, D(2016, 9, 30))] for f in first)
+
+
+def test_sections_written_one_file_each(spark, tmp_dir):
+    df = spark.createDataFrame([("q", "a", "x", 1, None), ("q", "b", "y", 2, 0.5), ("q", "b", "z", 3, 0.5)],
+                               "label string, section string, item string, value bigint, percentage double")
+    out = sinks.write_sections(df.repartition(3), os.path.join(tmp_dir, "s"))
+    for sec in ("a", "b"):
+        parts = [f for f in os.listdir(os.path.join(out, f"section={sec}")) if f.endswith(".csv")]
+        assert len(parts) == 1
