@@ -1,8 +1,8 @@
 """Which faculty owns a person, project or research code.
 
-Lookups that the original reports did one row at a time (a directory query per e-mail, a
-dictionary per department) are joins here: the directory is reduced once to one row per
-normalised e-mail, and every rule set is a column expression.
+Every look-up is a join or a column expression, never a per-row call: the directory
+snapshot is reduced once to one row per normalised e-mail, and every rule set compiles to
+a CASE chain or a map literal.
 """
 
 from __future__ import annotations
