@@ -1,4 +1,4 @@
-"""Attribution rules and kernels on the worked examples of the original reports."""
+"""Attribution rules and kernels on small worked examples."""
 
 from __future__ import annotations
 
