@@ -169,16 +169,26 @@ def shares_of_latest(df: DataFrame, value: str, leave_out: Sequence[str] = ("Unk
     )
 
 
+def _latest_quarter_start(from_date: Day, to_date: Day) -> dt.date:
+    """First day of the latest quarter in range: later reports need only that quarter."""
+    qs = quarters(from_date, to_date)
+    if not qs:
+        raise ValueError("no quarter lies inside the requested range")
+    return qs[-1].start
+
+
 def quarterly_user_shares(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each faculty's percentage of active home users in the latest quarter, Unknown left out."""
-    return shares_of_latest(quarterly_active_users_by_faculty(ex, from_date, to_date, site), "users")
+    last = _latest_quarter_start(from_date, to_date)
+    return shares_of_latest(quarterly_active_users_by_faculty(ex, last, to_date, site), "users")
 
 
 def quarterly_core_hour_shares(
     ex: Extracts, from_date: Day, to_date: Day, as_of: Day, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Each faculty's percentage of home vCPU-hours in the latest quarter, Unknown left out."""
-    return shares_of_latest(quarterly_core_hours_by_faculty(ex, from_date, to_date, as_of, site), "core_hours")
+    last = _latest_quarter_start(from_date, to_date)
+    return shares_of_latest(quarterly_core_hours_by_faculty(ex, last, to_date, as_of, site), "core_hours")
 
 
 def quarterly_committee_report(
@@ -186,8 +196,8 @@ def quarterly_committee_report(
 ) -> DataFrame:
     """The latest quarter's activity counts, user shares and core-hour shares as one
     sectioned table ``(label, section, item, value, percentage)``."""
-    act = quarterly_activity_figures(ex, from_date, to_date, site)
-    latest = act.orderBy(F.col("quarter_end").desc()).limit(1)
+    last = _latest_quarter_start(from_date, to_date)
+    latest = quarterly_activity_figures(ex, last, to_date, site)
     label = latest.select("quarter_end", "label")
     activity = latest.select(
         "label", F.lit("activity").alias("section"),
