@@ -1,9 +1,10 @@
 """Writing report tables.
 
 A stored report table is a folder of numbered snapshots, ``version=N``, each a complete
-Parquet copy of the table. Tables keyed by day are partitioned by month: a daily report has
-a handful of rows per day, and a partition per day would mean thousands of tiny files for
-every write and read, while month partitions still prune any date-range read. A write makes the next
+Parquet copy of the table. Tables keyed by day are partitioned by year: a daily report has
+a handful of rows per day, and a partition per day (or month) would mean thousands (or
+dozens) of tiny files for every write and read, while year partitions still prune the
+date-range reads reports make. A write makes the next
 snapshot in one Spark job, and readers use the newest one Spark finished (marked by its
 ``_SUCCESS`` file). So replacing days is atomic, a run stopped midway leaves the previous
 snapshot in force, and a rerun cannot duplicate rows. Nothing is ever deleted; an operator
@@ -77,8 +78,8 @@ class SnapshotTable:
 
     @classmethod
     def daily(cls, spark: SparkSession, path: str, schema: T.StructType) -> "SnapshotTable":
-        """A table keyed by ``day``, stored partitioned by month."""
-        return cls(spark, path, schema, ["month"], {"month": F.trunc(F.col("day"), "month")})
+        """A table keyed by ``day``, stored partitioned by year."""
+        return cls(spark, path, schema, ["year"], {"year": F.year(F.col("day"))})
 
     def _versions(self) -> list[int]:
         out = []
