@@ -68,19 +68,22 @@ def day_stretches(
     )
 
 
-def stretch_deltas(
+def stretch_events(
     stretches: DataFrame, keys: Sequence[str], weights: dict[str, Column], end: dt.date | str
 ) -> DataFrame:
-    """Signed deltas per key and day: ``+w`` on ``lo`` and ``-w`` on ``hi`` (dropped at ``end``)."""
-    names = list(weights)
+    """Signed events per stretch: ``+w`` on ``lo`` and ``-w`` on ``hi`` (dropped at ``end``)."""
     plus = F.struct(F.col("lo").alias("day"), *[w.alias(n) for n, w in weights.items()])
     minus = F.struct(F.col("hi").alias("day"), *[(-w).alias(n) for n, w in weights.items()])
     ev = stretches.select(*keys, F.explode(F.array(plus, minus)).alias("_ev")).select(*keys, "_ev.*")
-    return (
-        ev.where(F.col("day") < _date(end))
-        .groupBy(*keys, "day")
-        .agg(*[F.sum(n).alias(n) for n in names])
-    )
+    return ev.where(F.col("day") < _date(end))
+
+
+def stretch_deltas(
+    stretches: DataFrame, keys: Sequence[str], weights: dict[str, Column], end: dt.date | str
+) -> DataFrame:
+    """Signed deltas per key and day: ``+w`` on ``lo`` and ``-w`` on ``hi`` (dropped at ``end``)."""
+    ev = stretch_events(stretches, keys, weights, end)
+    return ev.groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in weights])
 
 
 def running_state(deltas: DataFrame, keys: Sequence[str], values: Sequence[str], end: dt.date | str) -> DataFrame:
@@ -138,13 +141,15 @@ def daily_sums(
     if count_col:
         w[count_col] = F.lit(1).cast("long")
     st = day_stretches(rows, start, end, predicate)
-    deltas = stretch_deltas(st, keys, w, end)
+    events = stretch_events(st, keys, w, end)
     if categories is not None:
+        # zero events for every category on the first day, aggregated with the real ones
         ckey, cvals = categories
         zero = dense_grid(rows, start, end, ckey, cvals)
         for n in w:
             zero = zero.withColumn(n, F.lit(0).cast("long"))
-        deltas = deltas.unionByName(zero).groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in w])
+        events = events.unionByName(zero.select(*keys, "day", *w))
+    deltas = events.groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in w])
     state = running_state(deltas, keys, list(w), end)
     if categories is None and count_col:
         state = state.where(F.col(count_col) > 0)
