@@ -312,8 +312,10 @@ def project_cohort_usage(
 def project_lifetime_listing(ex: Extracts, from_date: Day, to_date: Day) -> DataFrame:
     """Per project, its instances' lifetimes clipped to [from, to) as text, in creation order.
 
-    The listing is one text per project by definition, so the largest project's text is
-    built in one task; rows are reduced to their short span text before the gather."""
+    The text is built in two levels: spans are joined per project and creation day (in
+    parallel, each group holding one day's instances), then the day texts are joined in
+    order (at most one item per day). Only the finished text of a project is whole in one
+    place, as the output row itself requires."""
     a = F.lit(str(from_date)).cast("timestamp_ntz")
     b = F.lit(str(to_date)).cast("timestamp_ntz")
     fmt = "yyyy-MM-dd HH:mm:ss"
@@ -325,11 +327,15 @@ def project_lifetime_listing(ex: Extracts, from_date: Day, to_date: Day) -> Data
         F.date_format(F.greatest(F.col("created"), a), fmt),
         F.date_format(F.least(F.coalesce(F.col("deleted"), b), b), fmt),
     )
-    gathered = rows.groupBy("project_id").agg(
-        F.count("*").alias("instances"),
+    per_day = rows.groupBy("project_id", F.to_date("created").alias("_day")).agg(
+        F.count("*").alias("n"),
         F.sort_array(F.collect_list(F.struct("created", "id", span.alias("s")))).alias("_l"),
+    ).select("project_id", "_day", "n", F.array_join(F.col("_l.s"), ", ").alias("text"))
+    gathered = per_day.groupBy("project_id").agg(
+        F.sum("n").alias("instances"),
+        F.sort_array(F.collect_list(F.struct("_day", "text"))).alias("_d"),
     )
     return gathered.select(
         "project_id", F.col("instances").cast("long").alias("instances"),
-        F.array_join(F.transform("_l", lambda x: x["s"]), ", ").alias("spans"),
+        F.array_join(F.col("_d.text"), ", ").alias("spans"),
     )
