@@ -6,8 +6,8 @@ differ in few places. So sampled places of the walk serve as hash keys: windows
 item's keys hit are candidates, and the exact edit distance decides.
 
 Windows are as long as the items. Only windows that could reach the allowed distance are
-walked: k edits leave all but k of an item's words and all but 2k of its pairs of
-neighbouring words, so a window with fewer words or pairs of the benchmark cannot match.
+walked: k edits leave all but 2k of an item's pairs of neighbouring words, so a window
+with fewer pairs of the items of its length cannot match.
 """
 
 from __future__ import annotations
@@ -31,29 +31,34 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def walk(windows: np.ndarray, seed: int, places: int | None = None) -> np.ndarray:
-    """The CGK embedding of each row of word ids, or its first ``places`` of the ``STEPS``
-    per word. At each place the walk notes its word and then, by a random bit of place and
-    word, stays or goes on; past the end it notes 0."""
+def walk(windows: np.ndarray, seed: int, places: list[int]) -> list[np.ndarray]:
+    """The CGK embedding of each row of word ids, at ``places`` of its ``STEPS`` per word.
+    At each place the walk notes its word and then, by a random bit of place and word,
+    stays or goes on; past the end it notes 0."""
     rows, length = windows.shape
-    padded = np.concatenate([windows, np.zeros((rows, 1), windows.dtype)], axis=1)
+    words = np.zeros((rows, length + 1), np.uint64)
+    words[:, :length] = windows
     salts = np.random.default_rng(seed).integers(1, 1 << 63, STEPS * length, np.uint64) | np.uint64(1)
-    at, every = np.zeros(rows, np.int64), np.arange(rows)
-    out = np.empty((rows, STEPS * length), windows.dtype)
-    for k, salt in enumerate(salts[:places]):
-        out[:, k] = padded[every, at]
-        bit = (out[:, k].astype(np.uint64) + np.uint64(1)) * salt >> np.uint64(63)
-        at = np.minimum(at + bit.astype(np.int64), length)
-    return out
+    at = np.arange(rows) * (length + 1)
+    end, noted = at + length, {}
+    for place, salt in enumerate(salts[: max(places) + 1]):
+        word = words.ravel().take(at)
+        if place in places:
+            noted[place] = word.copy()
+        word += np.uint64(1)
+        word *= salt
+        word >>= np.uint64(63)
+        at += word.view(np.int64)
+        np.minimum(at, end, out=at)
+    return [noted[p] for p in places]
 
 
 def sampled_keys(windows: np.ndarray, repeat: int, samples: int) -> np.ndarray:
     """One hash key per window: a mix of ``samples`` places of the walk of this ``repeat``."""
     places = np.random.default_rng(1_000_003 + repeat).choice(STEPS * windows.shape[1], samples, replace=False)
-    walked = walk(windows, repeat, max(places) + 1)
     key = np.zeros(len(windows), np.uint64)
-    for p in places:
-        key = (key ^ walked[:, p].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    for words in walk(windows, repeat, places.tolist()):
+        key = (key ^ words) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(29)
     return key
 
@@ -92,8 +97,8 @@ class PassageIndex:
     vocabulary: dict[str, int] = field(default_factory=dict)
     items: dict[int, list[tuple[object, np.ndarray]]] = field(default_factory=lambda: defaultdict(list))
     tables: dict[int, list[dict[int, list[int]]]] = field(default_factory=dict)
-    pairs: np.ndarray | None = None
-    least_pairs: dict[int, int] = field(default_factory=dict)  # of an item, by length
+    pairs: np.ndarray | None = None  # of neighbouring words, sorted
+    used_by: dict[int, np.ndarray] = field(default_factory=dict)  # by length: which pairs its items have
 
     @classmethod
     def build(cls, items: Iterable[tuple[object, str | None]], min_words: int = 8, **options) -> PassageIndex:
@@ -107,7 +112,7 @@ class PassageIndex:
         self.pairs = np.unique(np.concatenate([np.zeros(1, np.int64), *pairs]))
         for length, group in self.items.items():
             texts = np.stack([ids for _, ids in group])
-            self.least_pairs[length] = min(np.count_nonzero(self.pair_keys(ids)) for ids in texts)
+            self.used_by[length] = np.isin(self.pairs, np.concatenate([self.pair_keys(ids) for ids in texts]))
             copies = np.concatenate([self._edited(texts, seed) for seed in range(max(1, 64 // len(texts)))])
             found, tables = np.zeros(len(copies), bool), []
             while len(tables) < self.most_repeats and found.mean() < self.recall:
@@ -121,9 +126,8 @@ class PassageIndex:
         return self
 
     def pair_keys(self, ids: np.ndarray) -> np.ndarray:
-        """A key for each word and the next; 0 if the benchmark lacks one of them or they
-        are the same, as in texts that repeat a word over and over."""
-        return np.where((ids[:-1] > 0) & (ids[1:] > 0) & (ids[:-1] != ids[1:]), ids[:-1].astype(np.int64) * (len(self.vocabulary) + 1) + ids[1:], 0)
+        """A key for each word and the next; 0 if the benchmark lacks one of them."""
+        return np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1].astype(np.int64) * (len(self.vocabulary) + 1) + ids[1:], 0)
 
     def _edited(self, texts: np.ndarray, seed: int) -> np.ndarray:
         """Each text after the largest allowed number of random edits, cut to its length."""
@@ -137,6 +141,18 @@ class PassageIndex:
             row[: len(words)] = words[:length]
         return out
 
+    @staticmethod
+    def _starts(pairs: np.ndarray, length: int, needed: int) -> np.ndarray:
+        """Where windows of ``length`` words start that hold ``needed`` of the places ``pairs``."""
+        if len(pairs) < needed:
+            return pairs[:0]
+        first, last = pairs[: len(pairs) - needed + 1], pairs[needed - 1 :]
+        close = last - first < length - 1
+        low, high = np.maximum(last[close] - length + 2, 0), first[close]
+        low = np.maximum(low, np.concatenate([[0], high[:-1] + 1])[: len(low)])  # ranges overlap
+        sizes = high - low + 1
+        return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, int, int]]:
         """``(text, item, edits, first word, word after the last)`` of each item that one
         of ``texts`` contains, at its best place. Texts are given by their position."""
@@ -145,28 +161,34 @@ class PassageIndex:
         ids = np.concatenate([*found, np.zeros(max(self.items, default=0), np.int32)])
         bounds = np.cumsum([0, *map(len, found)])
         keys = self.pair_keys(ids)
-        at = np.flatnonzero(keys)
-        paired = np.zeros(len(ids), bool)
-        paired[at] = self.pairs[np.minimum(np.searchsorted(self.pairs, keys[at]), len(self.pairs) - 1)] == keys[at]
-        known, pairs = (np.concatenate([[0], np.cumsum(x, dtype=np.int32)]) for x in (ids > 0, paired))
+        paired = np.flatnonzero(keys)
+        which = np.minimum(np.searchsorted(self.pairs, keys[paired]), len(self.pairs) - 1)
+        known = self.pairs[which] == keys[paired]
+        paired, which = paired[known], which[known]
+        pair_at = np.zeros(len(keys), np.int32)  # 0 is no pair of the benchmark
+        pair_at[paired] = which
+        marked = np.zeros(len(self.pairs), bool)
         for length, group in self.items.items():
             allowed = int(self.edits * length)
-            starts = np.flatnonzero(
-                (known[length:] - known[:-length] >= length - allowed)
-                & (pairs[length - 1 : -1] - pairs[:-length] >= self.least_pairs[length] - 2 * allowed)
-            )
+            starts = self._starts(paired[self.used_by[length][which]], length, max(1, length - 1 - 2 * allowed))
             windows = np.lib.stride_tricks.sliding_window_view(ids, length)[starts]
-            next_words = np.lib.stride_tricks.sliding_window_view(keys, length - 1)
+            next_pairs = np.lib.stride_tricks.sliding_window_view(pair_at, length - 1)
             hits = defaultdict(set)
             for repeat, table in enumerate(self.tables[length] if len(starts) else ()):
                 hashed = sampled_keys(windows, repeat, self.samples)
-                for key in np.intersect1d(hashed, np.fromiter(table, np.uint64)):
+                keys_of_items = np.sort(np.fromiter(table, np.uint64))
+                nearest = keys_of_items[np.minimum(np.searchsorted(keys_of_items, hashed), len(table) - 1)]
+                for key in np.unique(hashed[hashed == nearest]):
                     same = np.flatnonzero(hashed == key)
                     for item in table[int(key)]:
-                        pairs_of_item = self.pair_keys(group[item][1])
-                        pairs_of_item = pairs_of_item[pairs_of_item > 0]
-                        own = np.isin(next_words[starts[same]], pairs_of_item)
-                        for at in starts[same[own.sum(axis=1) >= len(pairs_of_item) - 2 * allowed]].tolist():
+                        own = np.searchsorted(self.pairs, np.unique(self.pair_keys(group[item][1])))
+                        marked[own] = True
+                        close = starts[same][marked[next_pairs[starts[same]]].sum(axis=1) >= len(own) - 2 * allowed]
+                        held = np.sort(next_pairs[close], axis=1)
+                        shared = marked[held]
+                        shared[:, 1:] &= held[:, 1:] != held[:, :-1]  # a repeated pair counts once
+                        marked[own] = False
+                        for at in close[shared.sum(axis=1) >= len(own) - 2 * allowed].tolist():
                             hits[int(np.searchsorted(bounds, at, "right")) - 1, item].add(at)
             for (text, item), places in hits.items():
                 if text == len(texts):
