@@ -27,13 +27,15 @@ from pyspark.sql import types as T
 # How the vocabulary's training split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPECIAL = {"<|endoftext|>": 50256}  # has its own id also where a text spells it out
+
 
 @functools.lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file: lines of a base64 token and its id."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class LevelPacker:
@@ -134,7 +136,8 @@ def pack_documents(
 
         def finished(batch):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_token], "<u4")
+                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                tokens = np.append(found, end_token).astype("<u4")
                 yield from packer.add((doc, len(tokens)), tokens)
 
         for batch in batches:
