@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 WORD = re.compile(r"\w+")
 STEPS = 3  # of the walk, per word
@@ -236,6 +237,7 @@ def find_benchmark_passages(
         + [T.StructField(n, T.LongType()) for n in ("edits", "start_word", "end_word")]
     )
     spark, found = docs.sparkSession, docs.sparkSession.createDataFrame([], schema)
+    kinds = [to_arrow_type(f.dataType) for f in schema[1:]]
     for index in _blocks(benchmark, item_col, item_text_col, block_items, min_words, edits=edits, recall=recall):
         shared = spark.sparkContext.broadcast(index)
 
@@ -245,7 +247,7 @@ def find_benchmark_passages(
                     part = batch.slice(k, 500)
                     if rows := list(shared.value.search(part.column(1).to_pylist())):
                         text, *rest = zip(*rows)
-                        yield pa.record_batch([part.column(0).take(pa.array(text)), *map(pa.array, rest)], schema.names)
+                        yield pa.record_batch([part.column(0).take(pa.array(text)), *map(pa.array, rest, kinds)], schema.names)
 
         found = found.union(docs.select(id_col, text_col).mapInArrow(search, schema))
     return found
