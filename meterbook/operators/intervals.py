@@ -15,7 +15,7 @@ the calendar, not by the number of rows behind a hot key.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,9 +131,15 @@ def daily_sums(
     weights: dict[str, Column],
     count_col: str | None = "n",
     categories: tuple[str, Sequence[str]] | None = None,
+    first_by: Sequence[str] = (),
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per day and key, the sums of ``weights`` over the rows the predicate counts on that day.
 
+    Where rows are picked or get their key by a join, ``first_by`` names its columns and
+    ``then`` makes it: rows are summed by them before, so that a value which very many rows
+    share reaches the join as a row per day of change.
+
     Without ``categories`` only (day, key) with at least one counted row are returned
     (``count_col`` is the number of rows). With ``categories = (key, values)`` every day
     times every value is returned, 0 where nothing counts."""
@@ -141,7 +147,9 @@ def daily_sums(
     if count_col:
         w[count_col] = F.lit(1).cast("long")
     st = day_stretches(rows, start, end, predicate)
-    events = stretch_events(st, keys, w, end)
+    events = stretch_events(st, first_by or keys, w, end)
+    if then:
+        events = then(events.groupBy(*first_by, "day").agg(*[F.sum(n).alias(n) for n in w])).select(*keys, "day", *w)
     if categories is not None:
         # zero events for every category on the first day, aggregated with the real ones
         ckey, cvals = categories

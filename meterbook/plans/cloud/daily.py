@@ -27,26 +27,27 @@ def _instances(ex: Extracts) -> DataFrame:
     return ex.vm_instance.select("id", "project_id", "created_by", "cell_name", "vcpus", "created", "deleted", "active")
 
 
-def _home_nonpersonal_instances(ex: Extracts, site: Site) -> DataFrame:
-    projects = home_projects(ex.cloud_project, site).select(F.col("id").alias("project_id"))
-    return _instances(ex).join(projects, "project_id", "left_semi")
-
-
 def daily_project_vcpus_used(ex: Extracts, start: Day, end: Day, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per day and non-personal home project, vCPUs of the instances in use (rule ``used``)."""
-    rows = _home_nonpersonal_instances(ex, site)
-    out = daily_sums(rows, start, end, P.used, ["project_id"], {"vcpus": F.col("vcpus").cast("long")})
+    projects = home_projects(ex.cloud_project, site).select(F.col("id").alias("project_id"))
+    out = daily_sums(
+        _instances(ex), start, end, P.used, ["project_id"], {"vcpus": F.col("vcpus").cast("long")},
+        first_by=["project_id"], then=lambda sums: sums.join(projects, "project_id", "left_semi"),
+    )
     return out.select("day", "project_id", "vcpus")
 
 
 def daily_vcpus_used_by_faculty(ex: Extracts, start: Day, end: Day, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per day and faculty (all thirteen, 0 when idle), vCPUs in use by non-personal home
     projects; a project without an attribution counts as Unknown."""
-    rows = _home_nonpersonal_instances(ex, site).join(project_faculty_map(ex, site), "project_id", "left")
-    rows = rows.withColumn("faculty", F.coalesce("faculty", F.lit("Unknown")))
+    projects = home_projects(ex.cloud_project, site).select(F.col("id").alias("project_id")).distinct()
+    of_project = projects.join(project_faculty_map(ex, site), "project_id", "left").withColumn(
+        "faculty", F.coalesce("faculty", F.lit("Unknown"))
+    )
     out = daily_sums(
-        rows, start, end, P.used, ["faculty"], {"vcpus": F.col("vcpus").cast("long")}, count_col=None,
+        _instances(ex), start, end, P.used, ["faculty"], {"vcpus": F.col("vcpus").cast("long")}, count_col=None,
         categories=("faculty", site.faculties),
+        first_by=["project_id"], then=lambda sums: sums.join(of_project, "project_id"),
     )
     return out.select("day", "faculty", "vcpus")
 
@@ -120,8 +121,10 @@ def daily_top_twenty_projects(ex: Extracts, start: Day, end: Day, k: int = 20, s
     projects = home_projects(ex.cloud_project, site, personal=None).select(
         F.col("id").alias("project_id"), "display_name"
     )
-    rows = _instances(ex).join(projects.select("project_id"), "project_id", "left_semi")
-    sums = daily_sums(rows, start, end, P.ranked, ["project_id"], {"vcpus": F.col("vcpus").cast("long")})
+    sums = daily_sums(
+        _instances(ex), start, end, P.ranked, ["project_id"], {"vcpus": F.col("vcpus").cast("long")},
+        first_by=["project_id"], then=lambda sums: sums.join(projects, "project_id", "left_semi"),
+    )
     w = Window.partitionBy("day").orderBy(F.col("vcpus").desc(), F.col("project_id").asc())
     top = sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(projects, "project_id", "left").select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterbook.config import DEFAULT_SITE, Site
 from meterbook.functions import periods as P
 from meterbook.functions.attribution import contains_home_any_case, email_key, for_code_faculty
+from meterbook.functions.rounding import percentage
 from meterbook.operators.calendar import Period, in_periods, period_array, period_frame, quarters, years
 from meterbook.plans.attribution.faculties import (
     _with_dominant, directory_index, home_projects, latest_revisions, owner_fallback_faculty,
@@ -130,11 +131,10 @@ def project_core_hours(ex: Extracts, from_date: Day, to_date: Day, as_of: Day, s
     """vCPU-hours per home project with an allocation over [from, to), rounded per project;
     kept when positive."""
     proj = _allocated_home_projects(ex, site).select(F.col("id").alias("project_id"), "display_name")
-    rows = _instances(ex).join(proj.select("project_id"), "project_id", "left_semi")
     p = [Period("range", dt.date.fromisoformat(str(from_date)),
                 dt.date.fromisoformat(str(to_date)) - dt.timedelta(days=1))]
-    h = core_hours_by_period(rows, p, as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
-    return h.join(proj, "project_id", "left").select("project_id", "display_name", "vcpu_hours")
+    h = core_hours_by_period(_instances(ex), p, as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
+    return h.join(proj, "project_id").select("project_id", "display_name", "vcpu_hours")
 
 
 def quarterly_core_hours_by_faculty(
@@ -144,8 +144,8 @@ def quarterly_core_hours_by_faculty(
     attribution are dropped."""
     qs = quarters(from_date, to_date)
     proj = _allocated_home_projects(ex, site).select(F.col("id").alias("project_id"))
-    rows = _instances(ex).join(proj, "project_id", "left_semi")
-    h = core_hours_by_period(rows, qs, as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
+    h = core_hours_by_period(_instances(ex), qs, as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
+    h = h.join(proj, "project_id", "left_semi")
     by_fac = h.join(project_faculty_map(ex, site), "project_id", "inner").groupBy(
         F.col("period_last").alias("quarter_end"), "faculty"
     ).agg(F.sum("vcpu_hours").alias("core_hours"))
@@ -162,10 +162,8 @@ def shares_of_latest(df: DataFrame, value: str, leave_out: Sequence[str] = ("Unk
     latest = df.agg(F.max("quarter_end").alias("quarter_end"))
     rows = df.join(latest, "quarter_end", "inner").where(~F.col("faculty").isin(*leave_out))
     total = F.sum(value).over(Window.partitionBy("quarter_end"))
-    pct = F.bround(F.col(value).cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 2)
     return rows.withColumn("_t", total).select(
-        "quarter_end", "faculty", value,
-        F.when(F.col("_t") == 0, F.lit(0.0)).otherwise(pct.cast("double")).alias("percentage"),
+        "quarter_end", "faculty", value, percentage(F.col(value), F.col("_t")).alias("percentage")
     )
 
 
@@ -221,12 +219,11 @@ def yearly_vcpu_totals(ex: Extracts, ys: Sequence[int], site: Site = DEFAULT_SIT
     """Per year and allocated home project, summed vCPUs of instances active in the year
     (rule ``yearly``), with the responsible faculty; positive sums only."""
     proj = _allocated_home_projects(ex, site).select(F.col("id").alias("project_id"), "display_name")
-    rows = _instances(ex).join(proj.select("project_id"), "project_id", "left_semi")
-    sums = in_periods(rows, years(ys), P.yearly).groupBy(
+    sums = in_periods(_instances(ex), years(ys), P.yearly).groupBy(
         F.col("period.label").cast("int").alias("year"), "project_id"
     ).agg(F.sum(F.col("vcpus").cast("long")).alias("vcpus")).where(F.col("vcpus") > 0)
     fac = owner_fallback_faculty(ex, site).select("project_id", "faculty")
-    return sums.join(proj, "project_id", "left").join(fac, "project_id", "left").select(
+    return sums.join(proj, "project_id").join(fac, "project_id", "left").select(
         "year", "project_id", "display_name", "vcpus", "faculty"
     )
 
@@ -235,8 +232,8 @@ def yearly_vcpu_hours(ex: Extracts, ys: Sequence[int], as_of: Day, site: Site =
     """Per year and allocated home project, rounded vCPU-hours with faculty, plus a total row
     per year (project and faculty NULL) that sums the rounded values."""
     proj = _allocated_home_projects(ex, site).select(F.col("id").alias("project_id"))
-    rows = _instances(ex).join(proj, "project_id", "left_semi")
-    h = core_hours_by_period(rows, years(ys), as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
+    h = core_hours_by_period(_instances(ex), years(ys), as_of, ["project_id"]).where(F.col("vcpu_hours") > 0)
+    h = h.join(proj, "project_id", "left_semi")
     h = h.select(F.col("period_label").cast("int").alias("year"), "project_id", "vcpu_hours")
     fac = owner_fallback_faculty(ex, site).select("project_id", "faculty")
     per_project = h.join(fac, "project_id", "left").select("year", "project_id", "faculty", "vcpu_hours")
@@ -272,8 +269,8 @@ def yearly_hours_by_cell_for_faculty(
 ) -> DataFrame:
     """For one faculty's home projects: rounded vCPU-hours per year, project and cell, kept
     when positive, plus a yearly total row (project and cell NULL)."""
-    rows = _instances(ex).join(projects_of_faculty(ex, faculty, site), "project_id", "left_semi")
-    h = core_hours_by_period(rows, years(ys), as_of, ["project_id", "cell_name"]).where(F.col("vcpu_hours") > 0)
+    h = core_hours_by_period(_instances(ex), years(ys), as_of, ["project_id", "cell_name"]).where(F.col("vcpu_hours") > 0)
+    h = h.join(projects_of_faculty(ex, faculty, site), "project_id", "left_semi")
     h = h.select(F.col("period_label").cast("int").alias("year"), "project_id", "cell_name", "vcpu_hours")
     totals = h.groupBy("year").agg(F.sum("vcpu_hours").cast("long").alias("vcpu_hours")).select(
         "year", F.lit(None).cast("string").alias("project_id"), F.lit(None).cast("string").alias("cell_name"),
@@ -292,7 +289,7 @@ def project_cohort_usage(
     )
     a = F.lit(str(from_date)).cast("timestamp_ntz")
     b = F.lit(str(to_date)).cast("timestamp_ntz")
-    rows = _instances(ex).join(proj.select("project_id"), "project_id", "left_semi").where(
+    rows = _instances(ex).where(
         P.billable(F.col("created"), F.col("deleted"), F.col("active"), a, b)
     ).withColumn("_us", core_seconds_micros(a, b, as_of))
     sums = rows.groupBy("project_id").agg(
@@ -318,14 +315,14 @@ def project_lifetime_listing(ex: Extracts, from_date: Day, to_date: Day) -> Data
     place, as the output row itself requires."""
     a = F.lit(str(from_date)).cast("timestamp_ntz")
     b = F.lit(str(to_date)).cast("timestamp_ntz")
-    fmt = "yyyy-MM-dd HH:mm:ss"
+    text = lambda time: F.substring(time.cast("string"), 1, 19)  # as stored, in any session time zone
     rows = _instances(ex).where(
         F.col("project_id").isNotNull() & (F.col("created") < b) & (F.col("deleted").isNull() | (F.col("deleted") >= a))
     )
     span = F.concat_ws(
         " - ",
-        F.date_format(F.greatest(F.col("created"), a), fmt),
-        F.date_format(F.least(F.coalesce(F.col("deleted"), b), b), fmt),
+        text(F.greatest(F.col("created"), a)),
+        text(F.least(F.coalesce(F.col("deleted"), b), b)),
     )
     per_day = rows.groupBy("project_id", F.to_date("created").alias("_day")).agg(
         F.count("*").alias("n"),
