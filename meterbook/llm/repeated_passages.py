@@ -12,6 +12,10 @@ window of ``length`` bytes is its sub-string of ``GRAM`` bytes with the least ha
 windows have equal anchors at equal places. Consecutive windows with one anchor make a
 context of under ``2 * length`` bytes, and windows are only compared among the contexts of
 one anchor, lined up at it. Anchors that occur once are left out by a filter of fixed size.
+
+A common line gives its anchors a different context in each document, as the text around it
+differs. Such crowded anchors are not gathered: their windows are grouped one by one, by a
+digest, which needs no more memory for many documents than for few.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ GRAM = 32
 PLACE_BITS = 28
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-FILTER_BLOCKS, BLOCK_BITS = 1 << 12, 1 << 15  # 16 MB in all
+FILTER_BITS = 1 << 27  # 16 MB
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -96,37 +100,56 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
-    """The filter: a bit per hash value, set for those of anchors that occur twice or more."""
+def _anchor_filters(rows: DataFrame, length: int, crowd: int) -> np.ndarray:
+    """Two filters with a bit per hash value, in words of 64: set for anchors that occur
+    twice or more, and for those that occur more than ``crowd`` times."""
 
     def hashes(batches):
         for batch in batches:
             found = [anchors(t.as_py(), length)[0] for t in batch.column("data")]
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["anchor"])
 
-    def fill(key, part):
-        bits = np.zeros(BLOCK_BITS, bool)
-        bits[part.column("bit").to_numpy()] = True
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
     repeated = rows.select("data").mapInArrow(hashes, "anchor long").groupBy("anchor").count().where("count > 1")
-    bit = F.pmod("anchor", F.lit(FILTER_BLOCKS * BLOCK_BITS))
-    spots = repeated.select(F.floor(bit / BLOCK_BITS).alias("block"), (bit % BLOCK_BITS).alias("bit"))
-    out = np.zeros((FILTER_BLOCKS, BLOCK_BITS // 8), np.uint8)
-    for block, bits in spots.groupBy("block").applyInArrow(fill, "block long, bits binary").toLocalIterator():
-        out[block] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
-
-
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, slice_rows: int = 100_000) -> DataFrame:
+    spot = F.pmod("anchor", F.lit(FILTER_BITS))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    words = repeated.select(F.shiftright(spot, 6).alias("word"), flag.alias("flag"), F.when(F.col("count") > crowd, flag).otherwise(F.lit(0)).alias("crowded"))
+    found = words.groupBy("word").agg(F.bit_or("flag").alias("flag"), F.bit_or("crowded").alias("crowded")).toArrow()
+    out = np.zeros((2, FILTER_BITS // 64), np.uint64)
+    for bits, name in zip(out, ("flag", "crowded")):
+        bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
+    return out
+
+
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    spot = hashes % np.uint64(FILTER_BITS)
+    return (bits[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _runs_by_window(contexts: DataFrame, length: int) -> DataFrame:
+    """The repeated windows of each context, as runs of places in it. Each different window
+    is left to the first context that has it; the others of a context are repeated."""
+    this = ["content", "first_id", "first_at"]
+    last = F.octet_length("context") - length
+    each = contexts.select(*this, "context", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    digest = F.unhex(F.substring(F.sha2(F.substring("context", F.col("k") + 1, F.lit(length)), 256), 1, 32))
+    owners = each.groupBy(digest.alias("window")).agg(F.min(F.struct("first_id", "first_at", "content", "k")).alias("owner"))
+    own = owners.select("owner.*").groupBy(*this).agg(F.sort_array(F.collect_list("k")).alias("own"))
+    edges = F.concat(F.array(F.lit(-1)), F.coalesce("own", F.array().cast("array<int>")), F.array(last + 1))
+    between = lambda e: F.transform(F.slice(e, 2, F.size(e)), lambda x, k: F.struct((F.get(e, k) + 1).cast("long").alias("first"), (x - 1).cast("long").alias("last")))
+    runs = F.filter(between(F.col("edges")), lambda r: r["first"] <= r["last"])
+    return contexts.join(own, this, "left").withColumn("edges", edges).select("anchor", *this, runs.alias("runs"))
+
+
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, slice_rows: int = 100_000, crowd: int = 1000) -> DataFrame:
     """``id``, ``version`` (a hash of the text) and ``spans``, the bytes of each text that a
     string of ``length`` bytes covers which also starts earlier: in a smaller id, or before
-    in the same text. Texts without an id are left out."""
+    in the same text. Texts without an id are left out. The contexts of an anchor are
+    compared together if it occurs at most ``crowd`` times, or else window by window."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
     rows = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).cast("binary").alias("data")
     )
-    known = spark.sparkContext.broadcast(_repeated_anchors(rows, length))
+    known = spark.sparkContext.broadcast(_anchor_filters(rows, length, crowd))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
@@ -135,14 +158,14 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for name, version, data in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = data.as_py()
                 hashes, place, first, last = anchors(data, length)
-                spot = hashes.view(np.int64) % (FILTER_BLOCKS * BLOCK_BITS)
-                for k in np.flatnonzero(known.value[spot >> 3] >> (7 - (spot & 7)) & 1):
+                repeated, crowded = (_holds(bits, hashes) for bits in known.value)
+                for k in np.flatnonzero(repeated):
                     a, z = int(first[k]), int(last[k]) + length
-                    out.append((name, version, int(hashes[k].view(np.int64)), length - GRAM - int(place[k]) + a, a, data[a:z]))
+                    out.append((name, version, int(hashes[k].view(np.int64)), length - GRAM - int(place[k]) + a, a, bool(crowded[k]), data[a:z]))
             if out:
-                kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.binary()]
+                kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.bool_(), pa.binary()]
                 columns = [pa.array([x.as_py() for x in c] if k < 2 else c, t) for k, (c, t) in enumerate(zip(zip(*out), kinds))]
-                yield pa.record_batch(columns, ["id", "version", "anchor", "left", "at", "context"])
+                yield pa.record_batch(columns, ["id", "version", "anchor", "left", "at", "crowded", "context"])
 
     def compare(batches):
         held = None
@@ -171,14 +194,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         yield from table.combine_chunks().to_batches()
 
     contexts = os.path.join(folder, "contexts")
-    rows.mapInArrow(cut, f"id {kind}, version long, anchor long, left long, at long, context binary").withColumn("content", F.xxhash64("context")).write.parquet(contexts)
-    held = spark.read.parquet(contexts)
+    rows.mapInArrow(cut, f"id {kind}, version long, anchor long, left long, at long, crowded boolean, context binary").write.option("compression", "zstd").parquet(contexts)
+    held = spark.read.parquet(contexts).withColumn("content", F.xxhash64("context"))
     # Copies of a context count once, so a passage with very many copies stays small.
-    different = held.groupBy("anchor", "left", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-    lined_up = different.select("anchor", "left", "content", "context", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
+    different = held.groupBy("anchor", "left", "crowded", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    lined_up = different.select("anchor", "left", "crowded", "content", "context", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
     runs = f"anchor long, content long, first_id {kind}, first_at long, runs array<struct<first: long, last: long>>"
     marked = os.path.join(folder, "marked")
-    lined_up.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, runs).write.parquet(marked)
+    lined_up.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, runs).write.parquet(marked)
+    _runs_by_window(lined_up.where("crowded"), length).write.mode("append").parquet(marked)
     own = (F.col("id") == F.col("first_id")) & (F.col("at") == F.col("first_at"))
     size = F.octet_length("context").cast("long")
     spans = held.select("id", "version", "anchor", "content", "at", size.alias("size")).join(spark.read.parquet(marked), ["anchor", "content"]).select(
@@ -192,10 +216,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return spans.groupBy("id", "version").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, crowd: int = 1000) -> DataFrame:
     """A row per row of ``docs``: its id, ``n_bytes`` of the text, the removed ``spans`` as
     maximal runs, and ``kept``, the bytes that are left, joined. A NULL text is empty."""
-    repeats = find_repeats(docs, id_col, text_col, length)
+    repeats = find_repeats(docs, id_col, text_col, length, crowd=crowd)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     joined = rows.join(repeats.withColumnRenamed("id", "doc_id"), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
     kind = docs.schema[id_col].dataType.simpleString()

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from meterbook.llm import repeated_passages, simhash
 from meterbook.llm.components import connected_components
@@ -108,5 +109,22 @@ def test_repeated_passages_match_brute_force(spark):
     assert want[46] == (1, b"")
 
 
+def test_a_common_line_is_compared_window_by_window(spark):
+    pick = random.Random(12)
+    letters = lambda n: "".join(pick.choices("abcd \n", k=n))
+    line = letters(150)
+    rows = [(k, letters(200) + line[pick.randrange(40) :] + letters(200)) for k in range(60)] + [(60, line * 3), (61, letters(90))]
+    rows.append((62, rows[3][1]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    data = docs.select(F.col("text").cast("binary").alias("data"))
+    repeated, crowded = repeated_passages._anchor_filters(data, 100, 20)
+    of_line = repeated_passages.anchors(line[40:].encode(), 100)[0]
+    assert repeated_passages._holds(crowded, of_line).all() and np.bitwise_count(crowded).sum() < np.bitwise_count(repeated).sum()
+    want = {k: (n, t) for k, (n, t) in without_repeats(rows, 100).items()}
+    for crowd in (1, 20, 1000):
+        found = repeated_passages.remove_repeats(docs, crowd=crowd).collect()
+        assert {r.doc_id: (len(r.spans or ()), bytes(r.kept)) for r in found} == want
+
+
 def test_no_text_has_no_repeats(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
