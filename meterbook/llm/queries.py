@@ -131,7 +131,7 @@ URL_RULES = (
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict: the written rule's, or else that of rules mined from the
-    pages which written rules decide."""
+    pages which written rules decide and reliable on all pages."""
     url = F.col("url")
     pages = _table(spark, folder, "pages").select("page_id", "url", url_rules.url_host(url).alias("host"), url_rules.url_path(url).alias("path"))
     ruled = pages.select(

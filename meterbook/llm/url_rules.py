@@ -3,7 +3,8 @@
 A written rule names a host and a path prefix. URLs that no written rule decides are judged
 by association: FP-growth mines which combinations of URL tokens (host labels, path
 segments, query keys) go along with a label, and the combinations that are frequent and
-reliable enough become rules. An inverted index from token to rules finds those that a URL
+reliable enough become rules. Pages without a label count against a combination: one that
+is mostly found on them says little about them. An inverted index from token to rules finds those that a URL
 satisfies: the ones of which it holds all tokens.
 """
 
@@ -16,6 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.sources.sinks import new_work_dir
+
 WrittenRule = tuple[str, str, str]  # host, path prefix, verdict
 LABEL = "label="
 
@@ -48,22 +51,48 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(part("host ", url_host(url), r"\."), part("path ", segments, "/"), part("query ", F.regexp_replace(query, "=[^&]*", ""), "&")))
 
 
-def mine_rules(labelled: DataFrame, url_col: str, label_col: str, min_support: float = 0.005, min_confidence: float = 0.95) -> DataFrame:
+def _satisfied(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules of which each row's ``mined_tokens`` hold all tokens."""
+    index = rules.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), "label", "confidence", "support")
+    met = sets.select("mined_tokens", F.explode("mined_tokens").alias("token")).join(index, "token")
+    return met.groupBy("mined_tokens", "rule_id", "needed", "label", "confidence", "support").count().where(F.col("count") == F.col("needed")).drop("count")
+
+
+def _used_tokens(url: Column, rules: DataFrame) -> Column | None:
+    """The tokens of a URL that rules use, sorted; None without rules."""
+    used = sorted(r[0] for r in rules.select(F.explode("tokens")).distinct().collect())
+    return F.sort_array(F.array_intersect(url_tokens(url), F.array(*map(F.lit, used)))) if used else None
+
+
+def mine_rules(pages: DataFrame, url_col: str, label_col: str, min_support: float = 0.005, min_confidence: float = 0.95) -> DataFrame:
     """``rule_id``, ``tokens``, ``label``, ``confidence`` and ``support`` of the token
-    combinations that lead to a label. No labelled rows give no rules."""
-    spark = labelled.sparkSession
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.concat(url_tokens(F.col(url_col)), F.array(F.concat(F.lit(LABEL), label_col))).alias("items"))
+    combinations that lead to a label. Support is a share of the labelled pages, confidence
+    one of all pages with the tokens, labelled or not. No labelled rows give no rules."""
+    spark = pages.sparkSession
+    rows = pages.where(F.col(label_col).isNotNull()).select(F.concat(url_tokens(F.col(url_col)), F.array(F.concat(F.lit(LABEL), label_col))).alias("items"))
     if rows.isEmpty():
         return spark.createDataFrame([], "rule_id long, tokens array<string>, label string, confidence double, support double")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(rows)
     label = F.element_at("consequent", 1)
-    return model.associationRules.where(F.startswith(label, F.lit(LABEL))).select(
+    found = model.associationRules.where(F.startswith(label, F.lit(LABEL))).select(
         F.xxhash64(F.sort_array("antecedent"), label).alias("rule_id"),
         F.col("antecedent").alias("tokens"),
         F.substring(label, len(LABEL) + 1, 1 << 20).alias("label"),
         "confidence",
         "support",
     )
+    path = new_work_dir(spark, "url_rules")
+    found.write.parquet(path)
+    rules = spark.read.parquet(path)
+    # Unlabelled pages can only lower a confidence, so no rule is missing here.
+    tokens = _used_tokens(F.col(url_col), rules)
+    if tokens is None:
+        return rules
+    sets = pages.groupBy(tokens.alias("mined_tokens"), F.col(label_col).alias("given")).agg(F.count("*").alias("n"))
+    met = _satisfied(sets.select("mined_tokens").distinct(), rules).select("mined_tokens", "rule_id", "label").join(sets, "mined_tokens")
+    share = F.sum(F.when(F.col("given") == F.col("label"), F.col("n")).otherwise(0)) / F.sum("n")
+    counted = met.groupBy("rule_id").agg(share.alias("confidence")).where(F.col("confidence") >= min_confidence)
+    return rules.drop("confidence").join(counted, "rule_id").select("rule_id", "tokens", "label", "confidence", "support")
 
 
 def label_by_rules(urls: DataFrame, url_col: str, rules: DataFrame, default: str) -> DataFrame:
@@ -73,18 +102,9 @@ def label_by_rules(urls: DataFrame, url_col: str, rules: DataFrame, default: str
     Only tokens that rules use matter, and a token must be frequent for that, so they are
     few; the index is asked once for each different set of them.
     """
-    index = rules.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), "label", "confidence", "support")
-    used = sorted(r[0] for r in index.select("token").distinct().collect())
-    if not used:
+    tokens = _used_tokens(F.col(url_col), rules)
+    if tokens is None:
         return urls.withColumn("mined_label", F.lit(default))
-    marked = urls.withColumn("mined_tokens", F.sort_array(F.array_intersect(url_tokens(F.col(url_col)), F.array(*map(F.lit, used)))))
-    sets = marked.select("mined_tokens").distinct()
-    satisfied = (
-        sets.select("mined_tokens", F.explode("mined_tokens").alias("token"))
-        .join(index, "token")
-        .groupBy("mined_tokens", "rule_id", "needed", "label", "confidence", "support")
-        .count()
-        .where(F.col("count") == F.col("needed"))
-    )
-    best = satisfied.groupBy("mined_tokens").agg(F.max(F.struct("confidence", "support", "label")).alias("best"))
+    marked = urls.withColumn("mined_tokens", tokens)
+    best = _satisfied(marked.select("mined_tokens").distinct(), rules).groupBy("mined_tokens").agg(F.max(F.struct("confidence", "support", "label")).alias("best"))
     return marked.join(best, "mined_tokens", "left").withColumn("mined_label", F.coalesce("best.label", F.lit(default))).drop("mined_tokens", "best")

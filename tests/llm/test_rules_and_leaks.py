@@ -48,6 +48,17 @@ def test_mined_rules_need_all_their_tokens(spark):
     assert {r.mined_label for r in url_rules.label_by_rules(labelled, "url", none, "default").collect()} == {"default"}
 
 
+def test_tokens_found_mostly_on_unlabelled_pages_make_no_rule(spark):
+    rows = [(f"http://a.net/en/{k}", "block") for k in range(50)] + [(f"http://b.net/ads/{k}", "block") for k in range(50)]
+    rows += [(f"http://c.org/en/{k}", None) for k in range(100)] + [("http://d.org/ads/1", None)]
+    pages = spark.createDataFrame(rows, "url string, label string")
+    mined = url_rules.mine_rules(pages, "url", "label")
+    found = {tuple(r.tokens): r.confidence for r in mined.collect()}
+    assert ("path en",) not in found and found["path ads",] == 50 / 51 and found["host net",] == 1
+    judged = url_rules.label_by_rules(pages.where("label IS NULL"), "url", mined, "allow").groupBy("mined_label").count().collect()
+    assert {r.mined_label: r["count"] for r in judged} == {"allow": 100, "block": 1}
+
+
 def test_text_signals_match_brute_force(spark):
     pick = random.Random(8)
     texts = ["".join(pick.choices(["a", "b", "ab", " ", " ", "\t", "\n", "#", "é\x85", "<|>", "\r\n"], k=pick.randrange(200))) for _ in range(150)]
