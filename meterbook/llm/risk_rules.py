@@ -1,11 +1,12 @@
 """Quality rules whose thresholds keep the loss of good text within a stated risk.
 
-A rule rejects a text when a signal, such as its share of symbols, exceeds a cutoff. For
-each stratum and signal, every cutoff of a grid is tested on labelled good texts: if at
-most the risk of them were lost in truth, how likely would so few be lost among these? The
-exact binomial tail answers that. The strictest cutoffs that pass are used. The allowed
-error is shared among all tests made (Bonferroni), so with probability ``1 - error`` no
-rule in use loses more good texts of its stratum than its share of the risk.
+A rule rejects a text when a signal, such as its share of symbols, exceeds a cutoff. The
+cutoffs of all signals form one fixed sequence of joint rules, from lax to strict, which is
+tested on the labelled good texts of each stratum: if more than the risk of them were lost
+in truth, how likely would so few be lost among these? The exact binomial tail answers
+that. Testing stops at the first rule that fails, and the one before it is used. A sequence
+fixed beforehand needs no share of the error per test, only one per stratum. So with
+probability ``1 - error`` no stratum loses more good texts than the risk.
 
 All of it is Spark SQL expressions; a text is never taken apart into rows.
 """
@@ -106,19 +107,32 @@ def binomial_tail(lost: Column, total: Column, risk: float) -> Column:
 
 
 def controlled_cutoffs(good: DataFrame, stratum: str, signals: Mapping[str, Sequence[float]], risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``stratum``, ``signal`` and ``cutoff``: the strictest cutoff of each signal's grid
-    that is proven to lose at most ``risk / len(signals)`` of the stratum's good texts.
+    """``stratum``, ``signal`` and ``cutoff``: those of the strictest joint rule that is
+    proven to lose at most ``risk`` of the stratum's good texts.
 
     ``good`` has a row per labelled good text; NULL is a stratum like any other. Where no
-    cutoff is proven, as with few labels, there is no row and the rule stays off.
+    rule is proven, as with few labels, there is no row and the rules stay off.
     """
-    each = risk / len(signals)
-    grid = [(s, k, float(c)) for s, cutoffs in signals.items() for k, c in enumerate(cutoffs)]
-    counts = good.groupBy(stratum).agg(F.count("*").alias("total"), *(F.count_if(F.col(s) > c).alias(f"{s}_{k}") for s, k, c in grid))
-    tests = F.array(*(F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff"), F.col(f"{s}_{k}").alias("lost")) for s, k, c in grid))
-    allowed = error / max(1, len(grid) * good.select(stratum).distinct().count())
-    tested = counts.select(stratum, "total", F.explode(tests).alias("test")).select(stratum, "total", "test.*")
-    return tested.where(binomial_tail(F.col("lost"), F.col("total"), each) <= allowed).groupBy(stratum, "signal").agg(F.min("cutoff").alias("cutoff"))
+    steps = joint_rules(signals)
+    exceeds = lambda rule: F.greatest(F.lit(False), *(F.coalesce(F.col(s) > c, F.lit(False)) for s, c in rule.items()))
+    counts = good.groupBy(stratum).agg(F.count("*").alias("total"), *(F.count_if(exceeds(rule)).alias(f"lost_{k}") for k, rule in enumerate(steps)))
+    allowed = error / max(1, good.select(stratum).distinct().count())
+    # A stricter rule loses no fewer texts, so all rules before the last that passes pass too.
+    tests = F.array(*(F.struct(F.lit(k).alias("step"), F.col(f"lost_{k}").alias("lost")) for k in range(len(steps))))
+    tested = counts.select(stratum, "total", F.explode(tests).alias("test")).where(binomial_tail(F.col("test.lost"), F.col("total"), risk) <= allowed)
+    rules = F.array(*(F.array(*(F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff")) for s, c in rule.items())) for rule in steps))
+    return tested.groupBy(stratum).agg(F.max("test.step").alias("step")).select(stratum, F.inline(F.get(rules, F.col("step"))))
+
+
+def joint_rules(signals: Mapping[str, Sequence[float]]) -> list[dict[str, float]]:
+    """Cutoffs by signal, from lax to strict. Each rule tightens one signal of the one
+    before, and all signals get through their cutoffs at the same pace."""
+    moves = sorted(((k + 1) / len(c), s, x) for s, c in signals.items() for k, x in enumerate(sorted(map(float, c), reverse=True)))
+    steps, rule = [], {}
+    for _, signal, cutoff in moves:
+        rule = rule | {signal: cutoff}
+        steps.append(rule)
+    return steps
 
 
 def passes_rules(cutoffs: DataFrame, stratum: str) -> Column:

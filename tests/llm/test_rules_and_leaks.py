@@ -93,6 +93,17 @@ def test_cutoffs_are_strict_only_where_labels_prove_them(spark):
     assert len(passed) == 49 and {r.lang for r in passed} == {"many"}
 
 
+def test_joint_rules_need_few_labels(spark):
+    rows = [(lang, 0.01, 0.0) for lang in "abcd" for _ in range(217)] + [("e", 0.0, 0.0)] * 200
+    signals = {"x": (0.5, 0.1, 0.001), "y": (0.4, 0.2)}
+    steps = risk_rules.joint_rules(signals)
+    assert steps[0] == {"x": 0.5} and steps[-1] == {"x": 0.001, "y": 0.2} and len(steps) == 5
+    good = spark.createDataFrame(rows, "lang string, x double, y double")
+    enough = risk_rules.controlled_cutoffs(good.where("lang != 'e'"), "lang", signals).collect()
+    assert {(r.lang, r.signal, r.cutoff) for r in enough} == {(lang, s, c) for lang in "abcd" for s, c in (("x", 0.1), ("y", 0.4))}
+    assert not risk_rules.controlled_cutoffs(good, "lang", signals).where("lang = 'e'").count()
+
+
 def keys(pick: random.Random, n: int) -> list[str]:
     """Made-up keys of one format: a prefix, eight digits and twelve letters."""
     return ["kx" + "".join(pick.choices(string.digits, k=8)) + "".join(pick.choices("ghijklmnop", k=12)) for _ in range(n)]
