@@ -103,6 +103,7 @@ class Site:
         ("market", (4, 23, 24)),
         ("vault", (10,)),
     )
+    capacity_contributors: tuple[str, ...] = ("national", "home", "co-funded")
     home_institution_id: int = 2
     chief_investigator_role: int = 293
     undated_ledger_day: dt.date = dt.date(2014, 11, 14)

@@ -127,6 +127,10 @@ def daily_vcpus_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
     return D.daily_vcpus_by_cell(_ex(spark, sf_dir), CLOUD_START, AS_OF)
 
 
+def daily_capacity_by_contributor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return D.daily_capacity_by_contributor(_ex(spark, sf_dir), CLOUD_START, AS_OF)
+
+
 def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute and store the report keyed by day."""
     new = D.daily_active_users(_ex(spark, sf_dir), CLOUD_START, AS_OF)

@@ -172,3 +172,19 @@ def daily_vcpus_allocated_by_faculty(ex: Extracts, start: Day, end: Day, site: S
     zero = dense_grid(rows, start, end, "faculty", site.faculties).withColumn("vcpus", F.lit(0).cast("long"))
     daily = deltas.unionByName(zero).groupBy("faculty", "day").agg(F.sum("vcpus").alias("vcpus"))
     return expand_days(running_state(daily, ["faculty"], ["vcpus"], end)).select("day", "faculty", "vcpus")
+
+
+def daily_capacity_by_contributor(ex: Extracts, start: Day, end: Day, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per day and contributor, the cores it funds. A statement holds for its node until the
+    contributor's next one; the last of a date counts, and NULL cores fund nothing."""
+    node = ["contributor", "node_id"]
+    stated = (
+        ex.capacity_change.where(F.col("effective_date").isNotNull())
+        .groupBy(F.lower(F.trim("contributor")).alias("contributor"), "node_id", F.col("effective_date").alias("day"))
+        .agg(F.coalesce(F.max_by("cores", "change_id"), F.lit(0)).cast("long").alias("cores"))
+    )
+    before = F.lag("cores", 1, 0).over(Window.partitionBy(*node).orderBy("day"))
+    deltas = stated.select("contributor", F.greatest("day", _date(start)).alias("day"), (F.col("cores") - before).alias("cores"))
+    zero = dense_grid(deltas, start, end, "contributor", site.capacity_contributors).withColumn("cores", F.lit(0).cast("long"))
+    daily = deltas.where(F.col("day") < _date(end)).unionByName(zero).groupBy("contributor", "day").agg(F.sum("cores").alias("cores"))
+    return expand_days(running_state(daily, ["contributor"], ["cores"], end)).select("day", "contributor", "cores")

@@ -81,6 +81,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("payload_id", T.LongType()), ("kind", T.StringType()), ("subject", T.StringType()),
         ("fetched_at", _TS), ("body", T.StringType()),
     ),
+    "capacity_change": _s(
+        ("change_id", T.LongType()), ("contributor", T.StringType()), ("node_id", T.LongType()),
+        ("effective_date", T.DateType()), ("cores", T.IntegerType()),
+    ),
 }
 
 
