@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontamination, language, ordinal_quality, packing, repeated_passages, risk_rules, secrets, simhash, url_rules, warc
+from meterbook.llm import decontamination, language, minhash, ordinal_quality, packing, repeated_passages, risk_rules, secrets, simhash, url_rules, warc
 from meterbook.sources.sinks import new_work_dir
 
 
@@ -48,6 +48,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's set of five-word shingles by size, and the smallest document that
+    links of at least 85% shared shingles lead to; that one is kept."""
+    found = minhash.near_duplicates(_table(spark, folder, "documents"), percent=85)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, edited or not, and where."""
     return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
