@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from meterbook.sources.sinks import new_work_dir
 
 ROOT = bytes(16)
-SALTS = 32  # shares into which the children of one node are dealt when they look up their parent
 STEPS = "conv_id long, depth long, node binary, parent binary, before long, bytes long, last boolean"
 
 
@@ -109,7 +108,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     nodes = stored(
         walks.groupBy("node").agg(
             F.min("conv_id").alias("conv_id"), F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.first("before").alias("before"),
-            F.bool_or("last").alias("ends"), F.bool_or(~F.col("last")).alias("continues"),
+            F.bool_or(~F.col("last")).alias("continues"),
         ),
         "nodes",
     )
@@ -124,6 +123,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
             F.sum("weight").alias("n_convs"),
             F.count_if(~F.col("last") & (F.col("own_depth") <= F.col("depth") + 1)).alias("n_children"),
             F.count("leaf").alias("n_leaves"),
+            F.min_by("own_depth", "conv_id").alias("own_depth"),
             F.sum(F.col("weight") * below - own_below).alias("saved_tokens"),
         )
     )
@@ -134,11 +134,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
     known = stored(nodes.join(sums, "node").join(digests, "node", "left"), "known")
 
-    # A node has its parent's members unless others leave there, so only such parents are looked up.
-    parents = known.where("n_children > 1 OR (ends AND continues)").select(
-        F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    )
-    return known.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(parents, ["parent", "salt"], "left").select(
-        "conv_id", "depth", F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id"),
-        "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
+    # Only the first node that a sequence owns has a parent with another smallest member.
+    # A parent may have very many children: adaptive execution splits such a join.
+    parents = known.where("continues").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    first = known.where("depth > 0 AND depth = own_depth").join(parents, "parent", "left")
+    inner = known.where("depth > own_depth").withColumn("parent_conv_id", F.col("conv_id"))
+    root = known.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    return first.unionByName(inner).unionByName(root).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
     )
