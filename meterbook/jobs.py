@@ -22,11 +22,13 @@ from meterbook.plans.cloud import periodic as Q
 from meterbook.plans.hpc import usage as H
 from meterbook.plans.monitoring import payloads as M
 from meterbook.plans.quality import checks as QC
+from meterbook.plans.reports import harvest as HV
 from meterbook.plans.reports import tables as RT
 from meterbook.plans.storage import statements as ST
 from meterbook.plans.storage import usage as SU
 from meterbook.sources import sinks
-from meterbook.sources.tables import Extracts
+from meterbook.sources.store import DailyTable, KeptTable
+from meterbook.sources.tables import Extracts, ExtractsKnownAt
 from meterbook.streaming import feeds
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,7 @@ CAPACITY_SIZE = "ram_8gb"
 CAPACITY_LOOKBACK_DAYS = 31
 FRESHNESS_SINCE = dt.datetime(2016, 12, 31)
 FACULTY_OF_INTEREST = "MDHS"
+HARVEST_RUNS = (dt.date(2016, 10, 1), dt.date(2016, 11, 15), AS_OF)
 
 
 def _ex(spark: SparkSession, sf_dir: str) -> Extracts:
@@ -98,11 +101,9 @@ def project_faculty_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attribute projects into the stored attribution table, keeping earlier attributions."""
     ex = _ex(spark, sf_dir)
     rows = A.attribute_projects(ex)
-    table = sinks.SnapshotTable(spark, _stored(spark, "project_faculty"), rows.schema)
-    _, added = table.insert_absent(rows, ["project_id"])
-    stored = table.read()
-    log.info("attributed %d new projects; %d attributed in total", added.count(), stored.count())
-    return stored
+    table = KeptTable(spark, _stored(spark, "project_faculty"), rows.schema)
+    log.info("attributed %d new projects", table.add_absent(rows, ["project_id"]))
+    return table.read()
 
 
 # cloud, daily
@@ -113,9 +114,9 @@ def daily_project_vcpus_used(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_vcpus_used_by_faculty(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute and store the daily table, keyed by day."""
-    table = sinks.SnapshotTable.daily(spark, _stored(spark, "vcpus_used_by_faculty"), RT.DAILY_FACULTY_SCHEMA)
+    table = DailyTable(spark, _stored(spark, "vcpus_used_by_faculty"), RT.DAILY_FACULTY_SCHEMA)
     new = D.daily_vcpus_used_by_faculty(_ex(spark, sf_dir), CLOUD_START, AS_OF)
-    table.replace_where(new, (F.col("day") >= F.lit(CLOUD_START)) & (F.col("day") < F.lit(AS_OF)))
+    table.replace_days(new, CLOUD_START, AS_OF)
     return table.read()
 
 
@@ -134,8 +135,8 @@ def daily_capacity_by_contributor(spark: SparkSession, sf_dir: str) -> DataFrame
 def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute and store the report keyed by day."""
     new = D.daily_active_users(_ex(spark, sf_dir), CLOUD_START, AS_OF)
-    table = sinks.SnapshotTable.daily(spark, _stored(spark, "active_users"), new.schema)
-    table.replace_where(new, (F.col("day") >= F.lit(CLOUD_START)) & (F.col("day") < F.lit(AS_OF)))
+    table = DailyTable(spark, _stored(spark, "active_users"), new.schema)
+    table.replace_days(new, CLOUD_START, AS_OF)
     return table.read()
 
 
@@ -155,6 +156,14 @@ def incremental_daily_harvest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return RT.incremental_daily_harvest(_ex(spark, sf_dir), _stored(spark, "harvest"), CLOUD_START, AS_OF)
 
 
+def nightly_harvest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay three runs of the harvest into one store, each with the source as it was then."""
+    store = _stored(spark, "nightly")
+    for run in HARVEST_RUNS:
+        HV.harvest(ExtractsKnownAt(spark, sf_dir, run), store, run, CLOUD_START)
+    return HV.harvested(spark, store)
+
+
 def streaming_daily_vcpus_used(spark: SparkSession, sf_dir: str) -> DataFrame:
     ex = _ex(spark, sf_dir)
     home = A.home_projects(ex.cloud_project).select(F.col("id").alias("project_id"))
@@ -378,8 +387,8 @@ def keyed_report_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_storage_allocated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute and store the daily table by day."""
     new = SU.daily_storage_allocated(_ex(spark, sf_dir), STORAGE_START, AS_OF)
-    table = sinks.SnapshotTable.daily(spark, _stored(spark, "storage_allocated"), new.schema)
-    table.replace_where(new, (F.col("day") >= F.lit(STORAGE_START)) & (F.col("day") < F.lit(AS_OF)))
+    table = DailyTable(spark, _stored(spark, "storage_allocated"), new.schema)
+    table.replace_days(new, STORAGE_START, AS_OF)
     return table.read()
 
 
@@ -406,8 +415,8 @@ def daily_storage_headroom_unused_by_faculty(spark: SparkSession, sf_dir: str) -
 def storage_capacity_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the snapshot to the stored capacity history, replacing one of the same date."""
     new = SU.storage_capacity_snapshot(_ex(spark, sf_dir), AS_OF)
-    table = sinks.SnapshotTable.daily(spark, _stored(spark, "capacity_history"), new.schema)
-    table.replace_where(new, F.col("day") == F.lit(AS_OF))
+    table = DailyTable(spark, _stored(spark, "capacity_history"), new.schema)
+    table.replace_days(new, AS_OF, AS_OF + dt.timedelta(days=1))
     return table.read()
 
 

@@ -32,6 +32,14 @@ def check_range(start: dt.date | str, end: dt.date | str) -> None:
         raise ValueError(f"empty day range: start {start} must be before end {end}")
 
 
+def _may_count(created: Column, deleted: Column, active: Column, a: Column, b: Column) -> Column:
+    """FALSE only for rows that no activity rule counts on any day from ``a`` to ``b``: those
+    that begin and end later, and those over before. It reaches the scan, so that an update of
+    a few days skips most rows. Rows deleted before their creation may count by either time."""
+    in_time = created.isNull() | (created <= b) | (deleted <= b)
+    return in_time & ((created >= a) | (deleted >= a) | deleted.isNull() | active)
+
+
 def day_stretches(
     df: DataFrame,
     start: dt.date | str,
@@ -40,18 +48,22 @@ def day_stretches(
     created: str = "created",
     deleted: str = "deleted",
     active: str = "active",
+    also: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` with ``lo``, ``hi``: the stretches of days ``lo <= D < hi`` within
     ``[start, end)`` on which ``predicate`` is TRUE for A = D 00:00, B = D+1 00:00.
-    A row may yield several stretches, or none."""
+    A row may yield several stretches, or none. ``also`` names a third time that the
+    predicate compares with A or B."""
     check_range(start, end)
     s, e = _date(start), _date(end)
+    if also is None:
+        df = df.where(_may_count(F.col(created), F.col(deleted), F.col(active), midnight(s), midnight(e)))
     c, d = F.to_date(F.col(created)), F.to_date(F.col(deleted))
     # Candidates clipped into [start, end] (clipped ones, and missing ones, coincide with a
     # range end), sorted and de-duplicated once per row with native array functions.
+    times = (c, d) if also is None else (c, d, F.to_date(F.col(also)))
     candidates = [s, e] + [
-        F.least(F.greatest(F.coalesce(x, s), s), e)
-        for x in (F.date_add(c, -1), c, F.date_add(c, 1), F.date_add(d, -1), d, F.date_add(d, 1))
+        F.least(F.greatest(F.coalesce(x, s), s), e) for t in times for x in (F.date_add(t, -1), t, F.date_add(t, 1))
     ]
     bounded = df.withColumn("_b", F.array_distinct(F.sort_array(F.array(*candidates))))
     b = F.col("_b")
@@ -133,8 +145,11 @@ def daily_sums(
     categories: tuple[str, Sequence[str]] | None = None,
     first_by: Sequence[str] = (),
     then: Callable[[DataFrame], DataFrame] | None = None,
+    also: str | None = None,
+    by_day: bool = True,
 ) -> DataFrame:
     """Per day and key, the sums of ``weights`` over the rows the predicate counts on that day.
+    A weight may depend on ``lo``, if only at the days that :func:`day_stretches` tries.
 
     Where rows are picked or get their key by a join, ``first_by`` names its columns and
     ``then`` makes it: rows are summed by them before, so that a value which very many rows
@@ -142,11 +157,12 @@ def daily_sums(
 
     Without ``categories`` only (day, key) with at least one counted row are returned
     (``count_col`` is the number of rows). With ``categories = (key, values)`` every day
-    times every value is returned, 0 where nothing counts."""
+    times every value is returned, 0 where nothing counts. Without ``by_day`` the result has a
+    row per stretch of equal days, ``day <= D < next_day``."""
     w = dict(weights)
     if count_col:
         w[count_col] = F.lit(1).cast("long")
-    st = day_stretches(rows, start, end, predicate)
+    st = day_stretches(rows, start, end, predicate, also=also)
     events = stretch_events(st, first_by or keys, w, end)
     if then:
         events = then(events.groupBy(*first_by, "day").agg(*[F.sum(n).alias(n) for n in w])).select(*keys, "day", *w)
@@ -161,4 +177,4 @@ def daily_sums(
     state = running_state(deltas, keys, list(w), end)
     if categories is None and count_col:
         state = state.where(F.col(count_col) > 0)
-    return expand_days(state)
+    return expand_days(state) if by_day else state

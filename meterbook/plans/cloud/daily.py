@@ -37,13 +37,21 @@ def daily_project_vcpus_used(ex: Extracts, start: Day, end: Day, site: Site = DE
     return out.select("day", "project_id", "vcpus")
 
 
-def daily_vcpus_used_by_faculty(ex: Extracts, start: Day, end: Day, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Per day and faculty (all thirteen, 0 when idle), vCPUs in use by non-personal home
-    projects; a project without an attribution counts as Unknown."""
+def _home_project_faculty(ex: Extracts, site: Site, attributed: DataFrame | None = None) -> DataFrame:
+    """``project_id`` and ``faculty`` of every non-personal home project, from ``attributed``
+    or else from today's attribution; Unknown where that has none."""
     projects = home_projects(ex.cloud_project, site).select(F.col("id").alias("project_id")).distinct()
-    of_project = projects.join(project_faculty_map(ex, site), "project_id", "left").withColumn(
-        "faculty", F.coalesce("faculty", F.lit("Unknown"))
-    )
+    known = project_faculty_map(ex, site) if attributed is None else attributed.select("project_id", "faculty")
+    return projects.join(known, "project_id", "left").withColumn("faculty", F.coalesce("faculty", F.lit("Unknown")))
+
+
+def daily_vcpus_used_by_faculty(
+    ex: Extracts, start: Day, end: Day, site: Site = DEFAULT_SITE, attributed: DataFrame | None = None
+) -> DataFrame:
+    """Per day and faculty (all thirteen, 0 when idle), vCPUs in use by non-personal home
+    projects; a project without an attribution counts as Unknown. ``attributed`` may bring
+    stored attributions to use in place of today's."""
+    of_project = _home_project_faculty(ex, site, attributed)
     out = daily_sums(
         _instances(ex), start, end, P.used, ["faculty"], {"vcpus": F.col("vcpus").cast("long")}, count_col=None,
         categories=("faculty", site.faculties),

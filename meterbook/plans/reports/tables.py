@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from meterbook.config import DEFAULT_SITE, Site
 from meterbook.plans.cloud.daily import daily_top_twenty_projects, daily_vcpus_used_by_faculty
 from meterbook.plans.quality.checks import require_fresh
-from meterbook.sources.sinks import SnapshotTable, check_columns, write_csv
+from meterbook.sources.sinks import check_columns, write_csv
+from meterbook.sources.store import DailyTable
 from meterbook.sources.tables import Extracts
 
 Day = dt.date | str
@@ -27,22 +28,21 @@ TOP_TWENTY_SCHEMA = T.StructType([
 ])
 
 
-def high_water_day(table: SnapshotTable, first_day: Day) -> dt.date:
+def high_water_day(table: DailyTable, first_day: Day) -> dt.date:
     """The last stored day, or ``first_day`` when the table is empty."""
-    m = table.read().agg(F.max("day").alias("m")).first()["m"]
-    return m if m is not None else dt.date.fromisoformat(str(first_day))
+    return table.last_day() or dt.date.fromisoformat(str(first_day))
 
 
 def harvest_daily(
     ex: Extracts,
-    table: SnapshotTable,
+    table: DailyTable,
     compute: Callable[[Extracts, Day, Day], DataFrame],
     first_day: Day,
     as_of: Day,
     check_fresh: bool = True,
 ) -> DataFrame:
     """Bring a daily table up to date: recompute from its last stored day (inclusive) to
-    ``as_of`` and replace those days in one new snapshot. The source is checked for
+    ``as_of`` and replace those days at once. The source is checked for
     freshness first; a stale source stops the run with :class:`StaleSource`."""
     m = high_water_day(table, first_day)
     end = dt.date.fromisoformat(str(as_of))
@@ -51,7 +51,7 @@ def harvest_daily(
     if check_fresh:
         require_fresh(ex, dt.datetime.combine(m, dt.time()))
     new = compute(ex, m, end)
-    table.replace_where(new, F.col("day") >= F.lit(m))
+    table.replace_days(new, m, end)
     return table.read()
 
 
@@ -59,7 +59,7 @@ def incremental_daily_harvest(
     ex: Extracts, store: str, first_day: Day, as_of: Day, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The daily faculty-usage table kept at ``store``, brought up to date."""
-    table = SnapshotTable.daily(ex.spark, store, DAILY_FACULTY_SCHEMA)
+    table = DailyTable(ex.spark, store, DAILY_FACULTY_SCHEMA)
     return harvest_daily(ex, table, lambda e, s, t: daily_vcpus_used_by_faculty(e, s, t, site), first_day, as_of)
 
 
@@ -96,17 +96,16 @@ def report_csv_export(daily: DataFrame, path: str, site: Site = DEFAULT_SITE) ->
     return wide
 
 
-def keyed_report_upsert(table: SnapshotTable, new_rows: DataFrame, start: Day, end: Day) -> DataFrame:
+def keyed_report_upsert(table: DailyTable, new_rows: DataFrame, start: Day, end: Day) -> DataFrame:
     """Store ``new_rows`` for days [start, end): they replace every stored row of those days,
     so a rerun leaves one row per key and no stale rows."""
-    s, e = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
-    table.replace_where(new_rows, (F.col("day") >= s) & (F.col("day") < e))
+    table.replace_days(new_rows, start, end)
     return table.read()
 
 
 def top_twenty_store(ex: Extracts, store: str, runs: list[tuple[Day, Day]], site: Site = DEFAULT_SITE) -> DataFrame:
     """Run the daily top twenty for each (start, end) in order into the table at ``store``."""
-    table = SnapshotTable.daily(ex.spark, store, TOP_TWENTY_SCHEMA)
+    table = DailyTable(ex.spark, store, TOP_TWENTY_SCHEMA)
     out = table.read()
     for s, e in runs:
         out = keyed_report_upsert(table, daily_top_twenty_projects(ex, s, e, site=site), s, e)

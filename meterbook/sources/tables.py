@@ -7,9 +7,11 @@ and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TS = T.TimestampNTZType()
@@ -108,3 +110,25 @@ class Extracts:
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+class ExtractsKnownAt(Extracts):
+    """The extracts as they were at ``when``. Instances created later are missing. Rows that
+    changed since read as still running: a deletion is what changes them. Allocation
+    revisions made later are missing too. Other extracts keep no history and are read as they are."""
+
+    def __init__(self, spark: SparkSession, base: str, when: dt.datetime | dt.date):
+        super().__init__(spark, base)
+        self.when = F.lit(str(when)).cast("timestamp_ntz")
+
+    @property
+    def vm_instance(self) -> DataFrame:
+        changed = F.coalesce(F.col("updated_at") >= self.when, F.lit(False))
+        return read_table(self.spark, self.base, "vm_instance").where(F.col("created") < self.when).withColumns({
+            "deleted": F.when(~changed, F.col("deleted")), "active": changed | F.col("active"),
+        })
+
+    @property
+    def allocation_revision(self) -> DataFrame:
+        revisions = read_table(self.spark, self.base, "allocation_revision")
+        return revisions.where(F.col("modified_time").isNull() | (F.col("modified_time") < self.when))

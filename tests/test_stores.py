@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterbook.plans.cloud.daily import daily_top_twenty_projects, daily_vcpus_used_by_faculty
 from meterbook.plans.reports import tables as RT
 from meterbook.sources import sinks
+from meterbook.sources.store import DailyTable, KeptTable
 from meterbook.sources.tables import Extracts
 
 D = dt.date
@@ -64,8 +65,8 @@ def test_wide_export_round_trip(spark, data_dir, tmp_dir):
 def test_harvest_resumes_and_equals_full_rebuild(spark, data_dir, tmp_dir):
     ex = Extracts(spark, os.path.join(data_dir, "sf0.001"))
     full = daily_vcpus_used_by_faculty(ex, "2016-10-01", "2017-01-01")
-    table = sinks.SnapshotTable.daily(spark, os.path.join(tmp_dir, "h"), RT.DAILY_FACULTY_SCHEMA)
-    table.commit(full.where(F.col("day") < F.lit(D(2016, 11, 15))))
+    table = DailyTable(spark, os.path.join(tmp_dir, "h"), RT.DAILY_FACULTY_SCHEMA)
+    table.replace_days(full, "2016-10-01", "2016-11-15")
     out = RT.harvest_daily(ex, table, daily_vcpus_used_by_faculty, "2016-10-01", "2017-01-01")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, full.collect()))
     again = RT.harvest_daily(ex, table, daily_vcpus_used_by_faculty, "2016-10-01", "2017-01-01")
@@ -103,3 +104,30 @@ def test_sections_written_one_file_each(spark, tmp_dir):
     for sec in ("a", "b"):
         parts = [f for f in os.listdir(os.path.join(out, f"section={sec}")) if f.endswith(".csv")]
         assert len(parts) == 1
+
+
+def test_one_day_update_leaves_other_years_alone(spark, tmp_dir):
+    t = DailyTable(spark, os.path.join(tmp_dir, "t"), RT.DAILY_FACULTY_SCHEMA)
+    rows = lambda *r: spark.createDataFrame(list(r), RT.DAILY_FACULTY_SCHEMA)
+    assert t.last_day() is None and t.read().count() == 0
+    t.replace_days(rows((D(2019, 5, 1), "FoA", 1), (D(2020, 1, 1), "FoA", 2), (D(2020, 1, 2), "FoA", 3)), "2019-01-01", "2021-01-01")
+    before = t.parts()
+    assert sorted(before) == ["2019", "2020"]
+    # Rows outside the replaced days are not taken in.
+    t.replace_days(rows((D(2020, 1, 2), "MSE", 9), (D(2020, 1, 1), "MSE", 7)), "2020-01-02", "2020-01-03")
+    assert t.parts()["2019"] == before["2019"] and t.parts()["2020"] != before["2020"]
+    want = [(D(2019, 5, 1), "FoA", 1), (D(2020, 1, 1), "FoA", 2), (D(2020, 1, 2), "MSE", 9)]
+    assert sorted(map(tuple, t.read().collect())) == want and t.last_day() == D(2020, 1, 2)
+    # A year may lose all its rows; an update that stopped before its list is not seen.
+    os.makedirs(os.path.join(tmp_dir, "t", "list=9"))
+    t.replace_days(rows(), "2020-01-01", "2021-01-01")
+    assert sorted(map(tuple, t.read().collect())) == want[:1]
+
+
+def test_stored_rows_never_change(spark, tmp_dir):
+    t = KeptTable(spark, os.path.join(tmp_dir, "k"), spark.createDataFrame([], "project_id string, faculty string").schema)
+    rows = lambda *r: spark.createDataFrame(list(r), t.schema)
+    assert t.add_absent(rows(("a", "FoA")), ["project_id"]) == 1
+    assert t.add_absent(rows(("a", "MSE"), ("b", "MSE")), ["project_id"]) == 1
+    assert t.add_absent(rows(("a", "FoS")), ["project_id"]) == 0
+    assert sorted(map(tuple, t.read().collect())) == [("a", "FoA"), ("b", "MSE")]
