@@ -7,7 +7,7 @@ institution builds its own ``Site`` with its own patterns, cells and rule tables
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The thirteen organisational units that cloud and HPC reports are broken down by.
 FACULTIES: tuple[str, ...] = (
@@ -116,7 +116,7 @@ class Site:
     for_code_prefixes: tuple[tuple[str, tuple[str, ...]], ...] = FOR_CODE_PREFIXES
     suborg_labels: tuple[str, ...] = SUBORG_LABELS
     expected_product_labels: tuple[str, ...] = EXPECTED_PRODUCT_LABELS
-    mdhs_override_usernames: tuple[str, ...] = field(default=())
+    mdhs_user_ids: tuple[int, ...] = ()  # HPC users missing in the roster who belong to MDHS
 
     @property
     def home_products(self) -> tuple[int, ...]:

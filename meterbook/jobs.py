@@ -14,16 +14,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.config import DEFAULT_SITE
 from meterbook.plans.attribution import faculties as A
 from meterbook.plans.cloud import allocations as AL
+from meterbook.plans.cloud import capacity as CC
 from meterbook.plans.cloud import daily as D
 from meterbook.plans.cloud import periodic as Q
 from meterbook.plans.hpc import usage as H
 from meterbook.plans.monitoring import payloads as M
 from meterbook.plans.quality import checks as QC
 from meterbook.plans.reports import harvest as HV
+from meterbook.plans.reports import services as SV
 from meterbook.plans.reports import tables as RT
+from meterbook.plans.storage import ledger as SL
 from meterbook.plans.storage import statements as ST
 from meterbook.plans.storage import usage as SU
 from meterbook.sources import sinks
@@ -41,6 +43,11 @@ HPC_START = dt.date(2015, 1, 1)
 YEARS = (2013, 2014, 2015, 2016)
 STORAGE_CUTOFF = dt.date(2016, 12, 31)
 COHORT_PATTERN = "(?i)genome|virus"
+COHORT_START = dt.date(2016, 10, 1)
+COHORT_PREFIX = "(?i)^(genome|virus)(-|_| )"
+COHORT_LIKE = "%climate%"
+COHORT_EMAIL = "riverbend"
+UTILISATION_START = dt.date(2016, 1, 1)
 LOOKUP_NAME_PATTERN = "%genome%"
 LOOKUP_EMAILS = ("noor.nguyen@northgate.example", "liam.delacroix@northgate.example")
 CAPACITY_SIZE = "ram_8gb"
@@ -89,11 +96,12 @@ def owner_fallback_faculty(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_allocation_revision(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the current revisions into the stored allocation table by project."""
+    """Merge the current revisions into the stored allocation table by project. A stored
+    revision gives way only to a newer one."""
     ex = _ex(spark, sf_dir)
     latest = A.latest_allocation_revision(ex)
     table = sinks.SnapshotTable(spark, _stored(spark, "allocation"), latest.schema)
-    table.upsert(latest, ["project_id"])
+    table.commit(A.latest_revisions(table.read().unionByName(latest)))
     return table.read()
 
 
@@ -106,6 +114,10 @@ def project_faculty_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def project_faculty_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return A.project_faculty_changes(_ex(spark, sf_dir))
+
+
 # cloud, daily
 
 def daily_project_vcpus_used(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,6 +140,22 @@ def daily_vcpus_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
     return D.daily_vcpus_by_cell(_ex(spark, sf_dir), CLOUD_START, AS_OF)
 
 
+def daily_peak_vcpus_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CC.daily_peak_vcpus_by_cell(_ex(spark, sf_dir), CLOUD_START, AS_OF)
+
+
+def project_daily_vcpu_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CC.project_daily_vcpu_hours(_ex(spark, sf_dir), CLOUD_START, AS_OF, AS_OF)
+
+
+def published_vs_final_vcpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CC.published_vs_final_vcpus(_ex(spark, sf_dir), CLOUD_START, AS_OF)
+
+
+def project_quota_utilisation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CC.project_quota_utilisation(_ex(spark, sf_dir), UTILISATION_START, AS_OF)
+
+
 def daily_capacity_by_contributor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return D.daily_capacity_by_contributor(_ex(spark, sf_dir), CLOUD_START, AS_OF)
 
@@ -237,6 +265,13 @@ def project_cohort_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.project_cohort_usage(_ex(spark, sf_dir), COHORT_PATTERN, CLOUD_START, AS_OF, AS_OF)
 
 
+def cohort_usage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listed cohort holds the default projects of one institution's accounts."""
+    ex = _ex(spark, sf_dir)
+    listed = ex.cloud_account.where(F.col("email").ilike(f"%{COHORT_EMAIL}%")).select(F.col("default_project").alias("project_id"))
+    return CC.cohort_usage_report(ex, COHORT_PREFIX, COHORT_LIKE, listed, COHORT_START, AS_OF, AS_OF)
+
+
 def project_lifetime_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.project_lifetime_listing(_ex(spark, sf_dir), CLOUD_START, AS_OF)
 
@@ -294,11 +329,19 @@ def hpc_project_job_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hpc_usage_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listing, with user ids that have usage but no roster entry written as rejects."""
     ex = _ex(spark, sf_dir)
-    listing = H.usage_listing(ex, HPC_START, AS_OF, DEFAULT_SITE.mdhs_override_usernames)
+    listing = H.usage_listing(ex, HPC_START, AS_OF)
     H.hpc_usage_rejects(listing).write.parquet(_stored(spark, "hpc_rejects"))
     return listing.select("account", "user_id", "username", "email", "full_name", "faculty", "minutes")
 
 
+def hpc_committee_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assemble the report and write one tab-separated file per quarter."""
+    out = _stored(spark, "hpc_committee")
+    sinks.write_sections(H.hpc_committee_report(_ex(spark, sf_dir), HPC_START, AS_OF), out, "label", "\t")
+    written = spark.read.option("header", True).option("sep", "\t").schema("section string, item string, value bigint, label string").csv(out)
+    return written.select("label", "section", "item", "value")
+
+
 def hpc_roster_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the roster as CSV with a header, sorted by name."""
     rows = H.hpc_roster(_ex(spark, sf_dir))
@@ -349,6 +392,10 @@ def cell_name_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return QC.cell_name_drift(_ex(spark, sf_dir))
 
 
+def instance_zone_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return QC.instance_zone_audit(_ex(spark, sf_dir))
+
+
 def ghost_instances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return QC.ghost_instances(_ex(spark, sf_dir))
 
@@ -357,6 +404,22 @@ def completeness_and_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return QC.completeness_and_orphans(_ex(spark, sf_dir))
 
 
+# across services
+
+def quarterly_people_served(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return SV.quarterly_people_served(_ex(spark, sf_dir), CLOUD_START, AS_OF)
+
+
+def quarterly_faculty_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compute the statement and write one comma-separated file per quarter."""
+    out = _stored(spark, "faculty_statement")
+    sinks.write_sections(SV.quarterly_faculty_statement(_ex(spark, sf_dir), CLOUD_START, AS_OF, AS_OF), out, "quarter_end", ",")
+    written = spark.read.option("header", True).schema(
+        "faculty string, core_hours bigint, users bigint, storage_used decimal(25,2), hpc_hours bigint, quarter_end date"
+    ).csv(out)
+    return written.select("quarter_end", "faculty", "core_hours", "users", "storage_used", "hpc_hours")
+
+
 # report tables
 
 def _stored_faculty_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -455,6 +518,18 @@ def storage_ledger_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return SU.storage_ledger_audit(_ex(spark, sf_dir))
 
 
+def storage_ledger_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return SL.storage_ledger_history(_ex(spark, sf_dir))
+
+
+def storage_ledger_by_faculty(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return SL.storage_ledger_by_faculty(_ex(spark, sf_dir))
+
+
+def storage_exhaustion_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return SL.storage_exhaustion_forecast(_ex(spark, sf_dir), AS_OF)
+
+
 def product_label_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return SU.product_label_drift(_ex(spark, sf_dir))
 

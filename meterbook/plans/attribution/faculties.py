@@ -7,7 +7,7 @@ a CASE chain or a map literal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.config import DEFAULT_SITE, Site
@@ -203,10 +203,10 @@ def pick_faculty(candidates: Column, for_faculty: Column) -> Column:
     return F.when(F.size(candidates) == 1, F.element_at(candidates, 1)).otherwise(several)
 
 
-def attribute_projects(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Faculty of each non-personal home project with an allocation (see ``pick_faculty``)."""
-    alloc = _with_dominant(latest_revisions(ex.allocation_revision))
-    alloc = alloc.withColumn("for_faculty", R.for_code_faculty(F.col("for_code"), site))
+def _attributed(ex: Extracts, revisions: DataFrame, site: Site) -> DataFrame:
+    """``revisions`` of non-personal home projects with ``description``, ``for_code`` and the
+    ``faculty`` that their own investigator, contact and research code give (see ``pick_faculty``)."""
+    alloc = _with_dominant(revisions).withColumn("for_faculty", R.for_code_faculty(F.col("for_code"), site))
     proj = home_projects(ex.cloud_project, site).select(F.col("id").alias("project_id"), "description")
     j = proj.join(alloc, "project_id", "inner")
     idx = directory_index(ex.staff_directory, site)
@@ -215,9 +215,24 @@ def attribute_projects(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:
     ci = F.array_remove(F.col("ci_faculties"), "Unknown")
     ct = F.array_remove(F.col("ct_faculties"), "Unknown")
     cands = F.when(F.size(ci) > 0, ci).when(F.size(ct) > 0, ct).otherwise(F.array(F.col("for_faculty")))
-    return j.select(
-        "project_id", "chief_investigator", "contact_email", "description", "for_code",
-        pick_faculty(cands, F.col("for_faculty")).alias("faculty"),
+    return j.withColumn("faculty", pick_faculty(cands, F.col("for_faculty")))
+
+
+def attribute_projects(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Faculty of each non-personal home project with an allocation (see ``pick_faculty``)."""
+    return _attributed(ex, latest_revisions(ex.allocation_revision), site).select(
+        "project_id", "chief_investigator", "contact_email", "description", "for_code", "faculty"
+    )
+
+
+def project_faculty_changes(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Amendments that would give a project another faculty than the revision before them.
+    Stored attributions never change by themselves, so these are what to look at."""
+    dated = ex.allocation_revision.where(F.col("modified_time").isNotNull())
+    history = Window.partitionBy("project_id").orderBy("modified_time", "id")
+    revised = _attributed(ex, dated, site).withColumn("old_faculty", F.lag("faculty").over(history))
+    return revised.where("old_faculty != faculty").select(
+        "id", "project_id", F.col("modified_time").alias("changed_at"), "old_faculty", F.col("faculty").alias("new_faculty")
     )
 
 

@@ -51,16 +51,18 @@ def quarterly_activity_figures(ex: Extracts, from_date: Day, to_date: Day, site:
         F.col("personal").alias("_personal"),
     )
     acct = ex.cloud_account.select(F.col("id").alias("created_by"), F.col("email").alias("_email"))
-    rows = _instances(ex).join(proj, "project_id", "left").join(acct, "created_by", "left")
     pid = F.col("project_id")
     home = F.coalesce(F.col("_home"), F.lit(False))
     home_user = F.coalesce(contains_home_any_case(F.col("_email"), site), F.lit(False))
-    # One pairing of rows with quarters serves both rules: each count picks its rule.
-    paired = rows.withColumn("period", F.explode(period_array(qs)))
-    c, d, a = F.col("created"), F.col("deleted"), F.col("active")
-    is_loose = F.coalesce(P.loose(c, d, a, F.col("period.a"), F.col("period.b")), F.lit(False))
-    is_period = F.coalesce(P.period(c, d, a, F.col("period.a"), F.col("period.b")), F.lit(False))
-    paired = paired.withColumn("_l", is_loose).withColumn("_p", is_period).where(F.col("_l") | F.col("_p"))
+    # One pairing of instances with quarters serves both rules. It shrinks to one row per
+    # quarter, project and creator before the joins and the distinct counts.
+    c, d, a, in_quarter = F.col("created"), F.col("deleted"), F.col("active"), (F.col("period.a"), F.col("period.b"))
+    marked = _instances(ex).withColumn("period", F.explode(period_array(qs))).select(
+        "project_id", "created_by", "period", P.loose(c, d, a, *in_quarter).alias("_l"), P.period(c, d, a, *in_quarter).alias("_p")
+    ).where("_l OR _p")
+    paired = marked.groupBy("period", "project_id", "created_by").agg(
+        F.coalesce(F.bool_or("_l"), F.lit(False)).alias("_l"), F.coalesce(F.bool_or("_p"), F.lit(False)).alias("_p")
+    ).join(proj, "project_id", "left").join(acct, "created_by", "left")
     per = F.col("_p")
     counts = paired.groupBy(F.col("period.last").alias("quarter_end")).agg(
         F.count_distinct(F.when(F.col("_l"), pid)).alias("projects_active"),
@@ -77,14 +79,19 @@ def quarterly_activity_figures(ex: Extracts, from_date: Day, to_date: Day, site:
     return out.select("quarter_end", "label", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def quarterly_active_users_by_faculty(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Per quarter and faculty, distinct home e-mails of creators active under rule ``period``."""
-    qs = quarters(from_date, to_date)
+def quarterly_home_users(ex: Extracts, qs: Sequence[Period], site: Site = DEFAULT_SITE) -> DataFrame:
+    """``quarter_end`` and ``mail`` of every home user with an instance active in the quarter."""
     acct = ex.cloud_account.select(F.col("id").alias("created_by"), F.col("email"))
     rows = _instances(ex).join(acct, "created_by", "inner").where(contains_home_any_case(F.col("email"), site))
-    users = in_periods(rows, qs, P.period).select(
+    return in_periods(rows, qs, P.period).select(
         F.col("period.last").alias("quarter_end"), email_key(F.col("email")).alias("mail")
     ).distinct()
+
+
+def quarterly_active_users_by_faculty(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per quarter and faculty, distinct home e-mails of creators active under rule ``period``."""
+    qs = quarters(from_date, to_date)
+    users = quarterly_home_users(ex, qs, site)
     idx = directory_index(ex.staff_directory, site)
     users = with_directory_faculty(users, "mail", idx, "", site)
     counts = users.groupBy("quarter_end", "faculty").agg(F.count("*").alias("users"))
@@ -279,6 +286,19 @@ def yearly_hours_by_cell_for_faculty(
     return h.unionByName(totals)
 
 
+def period_usage(ex: Extracts, from_date: Day, to_date: Day, as_of: Day) -> DataFrame:
+    """Per project, instances, vCPUs and rounded vCPU-hours over [from, to) (rule ``billable``)."""
+    a, b = (F.lit(str(d)).cast("timestamp_ntz") for d in (from_date, to_date))
+    rows = _instances(ex).where(
+        P.billable(F.col("created"), F.col("deleted"), F.col("active"), a, b)
+    ).withColumn("_us", core_seconds_micros(a, b, as_of))
+    return rows.groupBy("project_id").agg(
+        F.count("*").alias("instances"),
+        F.sum(F.col("vcpus").cast("long")).alias("vcpus"),
+        hours_from_micros(F.sum(_vcpu_micros())).alias("vcpu_hours"),
+    )
+
+
 def project_cohort_usage(
     ex: Extracts, pattern: str, from_date: Day, to_date: Day, as_of: Day
 ) -> DataFrame:
@@ -287,16 +307,7 @@ def project_cohort_usage(
     proj = ex.cloud_project.where(F.col("display_name").rlike(pattern)).select(
         F.col("id").alias("project_id"), "display_name", "quota_instances", "quota_vcpus"
     )
-    a = F.lit(str(from_date)).cast("timestamp_ntz")
-    b = F.lit(str(to_date)).cast("timestamp_ntz")
-    rows = _instances(ex).where(
-        P.billable(F.col("created"), F.col("deleted"), F.col("active"), a, b)
-    ).withColumn("_us", core_seconds_micros(a, b, as_of))
-    sums = rows.groupBy("project_id").agg(
-        F.count("*").alias("instances"),
-        F.sum(F.col("vcpus").cast("long")).alias("vcpus"),
-        hours_from_micros(F.sum(_vcpu_micros())).alias("vcpu_hours"),
-    )
+    sums = period_usage(ex, from_date, to_date, as_of)
     return proj.join(sums, "project_id", "left").select(
         "project_id", "display_name",
         F.coalesce("instances", F.lit(0)).cast("long").alias("instances"),

@@ -143,22 +143,15 @@ def _usage_rows(ex: Extracts, from_date: Day, to_date: Day) -> DataFrame:
     )
 
 
-def hpc_usage_listing(
-    ex: Extracts, from_date: Day, to_date: Day, mdhs_usernames: Sequence[str] = (), site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """Per account and user: CPU minutes with roster details and faculty (see ``usage_listing``)."""
-    return usage_listing(ex, from_date, to_date, mdhs_usernames, site).select(
-        "account", "user_id", "username", "email", "full_name", "faculty", "minutes"
-    )
+def usage_listing(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per account and user: CPU minutes with roster details and faculty (see ``attributed_usage``)."""
+    return attributed_usage(ex, _usage_rows(ex, from_date, to_date), site)
 
 
-def usage_listing(
-    ex: Extracts, from_date: Day, to_date: Day, mdhs_usernames: Sequence[str] = (), site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """Per account and user: CPU minutes with roster details and faculty. Course accounts
-    (``comp``) are MSE; rostered users get their person faculty, falling back on the
-    directory; others are MDHS when on the override list, else External."""
-    usage = _usage_rows(ex, from_date, to_date)
+def attributed_usage(ex: Extracts, usage: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Rows of ``account``, ``user_id`` and ``seconds`` with roster details and faculty. Course
+    accounts (``comp``) are MSE; rostered users get their person faculty, falling back on the
+    directory; others are MDHS when their id is on the site's list, else External."""
     people = ex.hpc_person.select(
         "user_id", "username", "email", _full_name().alias("full_name"), "department", F.lit(True).alias("_rostered")
     )
@@ -166,16 +159,17 @@ def usage_listing(
     j = with_directory_faculty(j, "email", directory_index(ex.staff_directory, site), "d_", site)
     pf = person_faculty_expr(F.col("email"), F.col("department"), site)
     rostered = F.coalesce(F.col("_rostered"), F.lit(False))
-    override = F.col("username").isin(*mdhs_usernames) if mdhs_usernames else F.lit(False)
+    listed = F.col("user_id").isin(*site.mdhs_user_ids) if site.mdhs_user_ids else F.lit(False)
     fac = (
         F.when(F.col("account").startswith("comp"), F.lit("MSE"))
         .when(rostered & (pf != "Unknown"), pf)
         .when(rostered, F.col("d_faculty"))
-        .when(F.coalesce(override, F.lit(False)), F.lit("MDHS"))
+        .when(listed, F.lit("MDHS"))
         .otherwise(F.lit("External"))
     )
+    more = [c for c in usage.columns if c not in ("account", "user_id", "seconds")]
     return j.select(
-        "account", "user_id", "username", "email", "full_name", fac.alias("faculty"),
+        *more, "account", "user_id", "username", "email", "full_name", fac.alias("faculty"),
         (F.col("seconds") / 60.0).cast("double").alias("minutes"),
         F.col("seconds").alias("_seconds"), rostered.alias("_rostered"),
     )
@@ -189,18 +183,18 @@ def hpc_usage_rejects(listing: DataFrame) -> DataFrame:
 def hpc_faculty_hours(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whole CPU hours per faculty and a separately floored total, with usage-row counts.
     Computed from whole seconds, so the floors are exact."""
-    listing = usage_listing(ex, from_date, to_date, site.mdhs_override_usernames, site)
+    listing = usage_listing(ex, from_date, to_date, site)
     g = listing.rollup("faculty").agg(F.sum("_seconds").alias("_s"), F.count("*").alias("usage_rows"))
     return g.select(
         F.coalesce(F.col("faculty"), F.lit("Total")).alias("faculty"),
-        F.floor(F.col("_s").cast("decimal(38,0)") / 3600).cast("long").alias("hours"),
+        _whole_hours(F.col("_s")).alias("hours"),
         F.col("usage_rows").cast("long").alias("usage_rows"),
     ).where(F.col("usage_rows") > 0)
 
 
 def hpc_project_job_counts(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
     """Job records in the period of each account with at least one non-External user."""
-    listing = usage_listing(ex, from_date, to_date, site.mdhs_override_usernames, site)
+    listing = usage_listing(ex, from_date, to_date, site)
     qualifying = listing.where(F.col("faculty") != "External").select("account").distinct()
     jobs = ex.hpc_job.where(
         (F.col("end_date") >= F.lit(str(from_date)).cast("date")) & (F.col("end_date") < F.lit(str(to_date)).cast("date"))
@@ -208,6 +202,40 @@ def hpc_project_job_counts(ex: Extracts, from_date: Day, to_date: Day, site: Sit
     return jobs.join(qualifying, "account", "left_semi").select("account", "jobs")
 
 
+def quarterly_usage(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The attributed usage of each quarter: as ``usage_listing`` over it, with ``quarter_end``."""
+    jobs, _ = _quarter_jobs(ex, from_date, to_date)
+    usage = jobs.where(F.col("user_id").isNotNull()).groupBy("quarter_end", "account", "user_id").agg(F.sum("cpu_seconds").alias("seconds"))
+    return attributed_usage(ex, usage, site)
+
+
+def _whole_hours(seconds: Column) -> Column:
+    return F.floor(seconds.cast("decimal(38,0)") / 3600).cast("long")
+
+
+def hpc_committee_report(ex: Extracts, from_date: Day, to_date: Day, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per quarter, as ``label``, ``section``, ``item`` and ``value``: total hours, and jobs on
+    accounts with a user who is not External; then usage rows and whole hours of each faculty,
+    0 where there is nothing."""
+    jobs, qs = _quarter_jobs(ex, from_date, to_date)
+    usage = quarterly_usage(ex, from_date, to_date, site)
+    each = lambda *rows: F.explode(F.array(*(F.struct(F.lit(s).alias("section"), i.alias("item"), v.cast("long").alias("value")) for s, i, v in rows))).alias("r")
+    faculty, seconds = F.col("faculty"), F.col("seconds")
+    sums = usage.rollup("quarter_end", "faculty").agg(F.sum("_seconds").alias("seconds"), F.count("*").alias("rows")).where("quarter_end IS NOT NULL")
+    by_faculty = sums.where("faculty IS NOT NULL").select("quarter_end", each(("projects", faculty, F.col("rows")), ("hours", faculty, _whole_hours(seconds))))
+    total = sums.where("faculty IS NULL").select("quarter_end", each(("totals", F.lit("Core compute hours"), _whole_hours(seconds))))
+    inside = usage.where("faculty != 'External'").select("quarter_end", "account").distinct()
+    counted = jobs.groupBy("quarter_end", "account").agg(F.count("*").alias("jobs")).join(inside, ["quarter_end", "account"], "left_semi")
+    run = counted.groupBy("quarter_end").agg(F.sum("jobs").alias("jobs")).select("quarter_end", each(("totals", F.lit("Jobs and job arrays"), F.col("jobs"))))
+    found = by_faculty.unionByName(total).unionByName(run).select("quarter_end", "r.*")
+
+    nothing = F.lit(0)
+    lines = [("totals", F.lit(i), nothing) for i in ("Core compute hours", "Jobs and job arrays")]
+    lines += [(s, F.lit(f), nothing) for s in ("projects", "hours") for f in site.faculties]
+    form = period_frame(ex.spark, qs).select("label", F.col("last").alias("quarter_end"), each(*lines)).select("label", "quarter_end", "r.section", "r.item")
+    return form.join(found, ["quarter_end", "section", "item"], "left").select("label", "section", "item", F.coalesce("value", F.lit(0).cast("long")).alias("value"))
+
+
 def _clean(c: str) -> Column:
     return F.coalesce(F.trim(F.col(c)), F.lit(""))
 

@@ -40,6 +40,14 @@ def cell_name_drift(ex: Extracts, site: Site = DEFAULT_SITE) -> DataFrame:
     return _symmetric_difference(seen, expected, "cell_name")
 
 
+def instance_zone_audit(ex: Extracts) -> DataFrame:
+    """Instances per cell and availability zone, both exactly as stored: it tells why totals by
+    zone and by cell disagree."""
+    return ex.vm_instance.groupBy("cell_name", "availability_zone").agg(
+        F.count("*").alias("instances"), F.count_if(F.col("deleted").isNull() & F.col("active")).alias("running")
+    )
+
+
 def ghost_instances(ex: Extracts) -> DataFrame:
     """Instances with no deletion time that are not active: billed until now."""
     return ex.vm_instance.where(F.col("deleted").isNull() & ~F.col("active")).select(

@@ -31,7 +31,7 @@ WITH d AS (
   SELECT f.k, f.display_name, l.faculties FROM first_entry f LEFT JOIN lists l USING (k)
 ), chief AS (
   SELECT collection_id, email, business_email FROM (
-    SELECT collection_id, cu.contact_id AS contact_id, cu.email AS email, cu.business_email AS business_email,
+    SELECT collection_id, cu.contact_id AS contact_id, CASE WHEN trim(cu.email) <> '' THEN cu.email END AS email, CASE WHEN trim(cu.business_email) <> '' THEN cu.business_email END AS business_email,
       row_number() OVER (PARTITION BY collection_id ORDER BY cu.contact_id DESC) AS rn
     FROM (SELECT collection_id, unnest(custodians) AS cu FROM storage_collection) WHERE cu.role_id = 293)
   WHERE rn = 1

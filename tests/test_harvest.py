@@ -7,9 +7,10 @@ import os
 
 import pytest
 
+import meterbook.plans
 from meterbook.plans.reports import harvest as HV
 from meterbook.sources.tables import ExtractsKnownAt
-from tests.conftest import write_tables
+from tests.conftest import duck_over, write_tables
 
 T = dt.datetime
 D = dt.date
@@ -84,3 +85,34 @@ def test_a_stopped_run_is_finished_by_the_next(spark, folder, tmp_dir, monkeypat
     other = os.path.join(tmp_dir, "whole")
     run(spark, folder, other, D(2016, 10, 6))
     assert sorted(map(tuple, HV.harvested(spark, tmp_dir).collect())) == sorted(map(tuple, HV.harvested(spark, other).collect()))
+
+
+def test_replayed_runs_equal_reports_of_the_source_as_it_was(spark, data_dir, tmp_dir):
+    """Each run's days equal the reports' reference SQL over the source cut back to that run."""
+    folder = os.path.join(data_dir, "odd")
+    sql = lambda domain, name: open(os.path.join(os.path.dirname(meterbook.plans.__file__), domain, f"{name}.sql")).read()
+    used_sql = sql("cloud", "daily_vcpus_used_by_faculty")
+    used_sql = used_sql[: used_sql.index("pfa AS (")] + "pfa AS (SELECT * FROM stored" + used_sql[used_sql.index("), projects AS (") :]
+    db = duck_over(folder)
+    db.sql("CREATE TABLE stored (project_id VARCHAR, faculty VARCHAR)")
+    db.sql("CREATE TABLE want (report VARCHAR, day DATE, item VARCHAR, value BIGINT)")
+    since = "2016-09-01"
+    for run_day in ("2016-10-01", "2016-11-15"):
+        HV.harvest(ExtractsKnownAt(spark, folder, D.fromisoformat(run_day)), tmp_dir, run_day, D(2016, 9, 1))
+        late = f"updated_at >= '{run_day}'"
+        db.sql(f"""CREATE OR REPLACE VIEW vm_instance AS SELECT * REPLACE (CASE WHEN {late} THEN NULL ELSE deleted END AS deleted, active OR {late} AS active)
+                   FROM '{folder}/vm_instance.parquet' WHERE created < '{run_day}'""")
+        db.sql(f"""CREATE OR REPLACE VIEW allocation_revision AS SELECT * FROM '{folder}/allocation_revision.parquet'
+                   WHERE modified_time IS NULL OR modified_time < '{run_day}'""")
+        new = db.sql(sql("attribution", "project_faculty_attribution")).df()
+        db.register("new", new)
+        db.sql("INSERT INTO stored SELECT project_id, faculty FROM new WHERE project_id NOT IN (SELECT project_id FROM stored)")
+        db.sql(f"DELETE FROM want WHERE day >= '{since}'")
+        within = f"WHERE day >= '{since}' AND day < '{run_day}'"
+        counts = ", ".join(HV.USER_COUNTS)
+        db.sql(f"INSERT INTO want SELECT 'active', day, item, value FROM (UNPIVOT ({sql('cloud', 'daily_active_users')}) ON {counts} INTO NAME item VALUE value) {within}")
+        db.sql(f"INSERT INTO want SELECT 'used', * FROM ({used_sql}) {within}")
+        db.sql(f"INSERT INTO want SELECT 'top_twenty', day, project_id, vcpus FROM ({sql('cloud', 'daily_top_twenty_projects')}) {within}")
+        since = str(D.fromisoformat(run_day) - dt.timedelta(days=1))
+    got = sorted(map(tuple, HV.harvested(spark, tmp_dir).collect()))
+    assert got == sorted(db.sql("SELECT * FROM want").fetchall())
