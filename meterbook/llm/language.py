@@ -11,6 +11,7 @@ ends where its block ends, which costs each language at most one phrase per bloc
 
 from __future__ import annotations
 
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1024
+CODES = 96  # for letters
 SPACE, OTHER = 1, 2  # codes; 0 pads a block
 
 
 class Alphabet:
-    """Codes of lower-case letters. A run of anything else is one space, and letters that
-    the learned texts lack share a code."""
+    """Codes of lower-case letters. A run of anything else is one space. The most frequent
+    letters of the learned texts have a code each; where a script has more, the others share
+    the remaining codes, so that an automaton's table stays small. Letters that the learned
+    texts lack share one code."""
 
     def __init__(self, texts: list[str]):
-        letters = sorted({c for t in texts for c in t.lower() if c.isalpha()})
-        self.size = len(letters) + 3
-        self.codes = np.full(0x110000, SPACE, np.uint8 if self.size < 256 else np.uint16)
-        self.codes[[k for k in range(0x3000) if chr(k).isalpha()]] = OTHER
-        self.codes[0x3000:0xE000] = OTHER
-        self.codes[0xF900:0xFE00] = OTHER
-        self.codes[0x10000:0x1F000] = OTHER
-        self.codes[0x20000:0x40000] = OTHER
-        self.codes[[ord(c) for c in letters]] = np.arange(3, self.size)
+        counts = Counter(c for t in texts for c in t.lower() if c.isalpha())
+        letters = sorted(counts, key=lambda c: (-counts[c], c))
+        own, shared = (letters, []) if len(letters) <= CODES else (letters[: CODES // 2], letters[CODES // 2 :])
+        self.size = 3 + min(len(letters), CODES)
+        self.codes = np.full(0x110000, SPACE, np.uint8)
+        self.codes[[k for k in range(0x110000) if chr(k).isalpha()]] = OTHER
+        self.codes[[ord(c) for c in own]] = np.arange(3, 3 + len(own))
+        self.codes[[ord(c) for c in shared]] = [3 + len(own) + ord(c) % (CODES - len(own)) for c in shared]
 
     def encode(self, text: str) -> np.ndarray:
         codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
@@ -132,7 +135,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     counts = labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count()
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
     each = learned_chars * 4 // texts
-    picked = rows.join(F.broadcast(counts), "lang").where(lot * F.col("count") < 2 * texts).select("lang", F.substring("text", 1, each).alias("text"))
+    # Each text gives a part from a place chosen by hash: beginnings often share a header.
+    place = F.pmod(F.xxhash64("text", "lang"), F.greatest(F.length("text") - each, F.lit(0)) + 1).cast("int") + 1
+    picked = rows.join(F.broadcast(counts), "lang").where(lot * F.col("count") < 2 * texts).select("lang", F.substring("text", place, F.lit(each)).alias("text"))
     by: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, picked.distinct().collect())):
         by.setdefault(lang, []).append(text)

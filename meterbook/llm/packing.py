@@ -15,11 +15,13 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 # How the vocabulary's training split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = 50_000  # characters
+
 SPECIAL = {"<|endoftext|>": 50256}  # has its own id also where a text spells it out
 
 
@@ -38,6 +42,19 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@functools.lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def encode(text: str, rank_file: str) -> np.ndarray:
+    """The token ids of a text. The fast encoder gives up on a very long run of white space;
+    such a text goes to the slower one, which gives the same ids."""
+    if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s\s+", text)):
+        return np.array(load_tokenizer(os.path.splitext(rank_file)[0] + ".json").encode(text, add_special_tokens=False).ids, np.uint32)
+    return load_encoding(rank_file).encode_to_numpy(text, allowed_special="all")
+
+
 class LevelPacker:
     """Windows of ``size`` tokens, filled online by the sum-of-squares rule.
 
@@ -108,7 +125,8 @@ def pack_documents(
     ``tokens`` (little-endian unsigned 32-bit), ``doc_tokens`` (with the end token),
     ``sequence_id`` and ``offset`` in that window. A NULL text is empty, so it is the end
     token alone. Each row is a document of its own, ids repeated or NULL or not.
-    ``rank_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
+    ``rank_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR; the
+    same vocabulary must lie beside it as ``.json``.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType(
@@ -118,7 +136,7 @@ def pack_documents(
     )
 
     def pack(batches):
-        encoding = load_encoding(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        ranks = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         packer, sequence, kind = LevelPacker(size), TaskContext.get().partitionId() << 33, None
 
         def rows(windows):
@@ -136,8 +154,7 @@ def pack_documents(
 
         def finished(batch):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                tokens = np.append(found, end_token).astype("<u4")
+                tokens = np.append(encode(text.as_py() or "", ranks), end_token).astype("<u4")
                 yield from packer.add((doc, len(tokens)), tokens)
 
         for batch in batches:

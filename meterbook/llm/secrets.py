@@ -4,16 +4,17 @@ Three patterns find assignments of secrets, access keys and long hexadecimal str
 finds serve as labelled credentials: for each kind a prefix tree of the credentials is
 folded into a probabilistic automaton by merging states whose futures are statistically
 compatible (ALERGIA). Every other long token is then scored by all automata, and reported
-as kind ``format`` when one of them finds it as likely as its own credentials, and much
-more likely than ordinary tokens are.
+as kind ``format`` when one of them finds it as likely as its own credentials.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -143,9 +144,12 @@ def find_spans(text: str | None, formats: dict[str, FormatAutomaton]) -> list[Sp
     """Spans of all kinds by start, then in the order of ``KINDS``. Learned spans are
     tokens outside the others."""
     text = text or ""
-    spans = [s[:3] for s in pattern_spans(text)]
+    spans = sorted(s[:3] for s in pattern_spans(text))
+    # Of the spans that start before a candidate's end, the one that goes furthest tells whether any meets it.
+    starts, furthest = [s[0] for s in spans], list(accumulate((s[2] for s in spans), max))
     for m in CANDIDATE.finditer(text) if formats else ():
-        if not any(start < m.end() and m.start() < end for start, _, end in spans):
+        before = bisect_left(starts, m.end())
+        if not before or furthest[before - 1] <= m.start():
             token = symbols(m[0])
             if any(f.score(token) >= f.floor for f in formats.values()):
                 spans.append((m.start(), "format", m.end()))
