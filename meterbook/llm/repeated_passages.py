@@ -1,26 +1,25 @@
 """Removing passages that occurred before, down to the byte.
 
 A byte goes if it lies in a string of ``length`` bytes that starts somewhere earlier in the
-collection. Finding those strings takes the collection's suffixes in order, with their
-common prefixes. Both are built for many strings at once, one column per round from the
-right: each round puts one symbol of every string in front of its suffix, which reorders
-the suffixes and lengthens or ends their common prefixes.
-
-Whole documents would need as many rounds as the longest has bytes, all in one collection.
-So documents are cut first, in a way that depends only on the text nearby: the anchor of a
-window of ``length`` bytes is its sub-string of ``GRAM`` bytes with the least hash. Equal
-windows have equal anchors at equal places. Consecutive windows with one anchor make a
-context of under ``2 * length`` bytes, and windows are only compared among the contexts of
-one anchor, lined up at it. Anchors that occur once are left out by a filter of fixed size.
-
-A common line gives its anchors a different context in each document, as the text around it
-differs. Such crowded anchors are not gathered: their windows are grouped one by one, by a
-digest, which needs no more memory for many documents than for few.
+collection. Comparing a string from every byte with all others would take many times the
+space of the collection, so strings are compared many at a time.
+
+Texts are cut in a way that depends only on the text nearby: the anchor of a window of
+``length`` bytes is its sub-string of ``GRAM`` bytes with the least hash. Equal windows have
+equal anchors at equal places. Consecutive windows with one anchor make a context of under
+``2 * length`` bytes, and windows can only be equal in contexts that line up at one anchor.
+A filter of fixed size leaves out most anchors that occur once.
+
+The windows of a context are then settled in a few rounds, a range of them at a time. All
+windows of a range share the bytes in its middle. A range whose middle no other context has
+holds nothing repeated; if all contexts with that middle agree on the whole range, all but
+the first repeat it; otherwise the range is split for the next round, down to single
+windows. Rounds only count and take minima by key, so a line found in every document needs
+no more memory than a rare one, and each context makes a bounded number of rows.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import numpy as np
@@ -35,6 +34,7 @@ PLACE_BITS = 28
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 FILTER_BITS = 1 << 27  # 16 MB
+SPLIT = 6  # ranges that a range is split into
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -65,44 +65,9 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return hashes[place], place, first, np.concatenate([first[1:], [len(least)]]) - 1
 
 
-def repeated_starts(group: np.ndarray, contexts: list[bytes], left: np.ndarray, rank: np.ndarray, length: int) -> np.ndarray:
-    """Which windows of each context occur in a context of its group with a lower rank. A
-    row per context and a column per place, counted from ``left``-aligned anchors; rows of
-    a group are consecutive."""
-    rows, width = len(contexts), 2 * length - GRAM
-    sizes = np.fromiter(map(len, contexts), np.int64, rows)
-    right = left + sizes
-    text = np.zeros((rows, width), np.uint8)
-    row = np.repeat(np.arange(rows), sizes)
-    text[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + left[row]] = np.frombuffer(b"".join(contexts), np.uint8)
-    order, common = np.arange(rows), np.zeros(rows + 1, np.int64)
-    found = np.zeros((rows, length - GRAM + 1), bool)
-    for column in range(width - 1, -1, -1):
-        inside = (left[order] <= column) & (column < right[order])
-        key = group[order] * 257 + np.where(inside, text[order, column].astype(np.int64) + 1, 0)
-        moved = np.argsort(key, kind="stable")
-        key, inside = key[moved], inside[moved]
-        same = np.flatnonzero((key[1:] == key[:-1]) & inside[1:])
-        longer = np.zeros(rows + 1, np.int64)
-        if len(same):  # neighbours share what all suffixes that stood between them shared
-            between = np.stack([moved[same] + 1, moved[same + 1] + 1], axis=1).ravel()
-            longer[same + 1] = np.minimum.reduceat(common, between)[::2] + 1
-        order, common = order[moved], longer
-        if column <= length - GRAM and (common >= length).any():
-            starts = np.flatnonzero(common[:-1] < length)
-            lowest = np.minimum.reduceat(rank[order], starts)
-            found[order, column] = rank[order] > np.repeat(lowest, np.diff(np.append(starts, rows)))
-    return found
-
-
-def _runs(flags: np.ndarray) -> list[dict[str, int]]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
-    return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2])]
-
-
-def _anchor_filters(rows: DataFrame, length: int, crowd: int) -> np.ndarray:
-    """Two filters with a bit per hash value, in words of 64: set for anchors that occur
-    twice or more, and for those that occur more than ``crowd`` times."""
+def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
+    """A filter with a bit per hash value, in words of 64: set for anchors that occur twice
+    or more, and for few others."""
 
     def hashes(batches):
         for batch in batches:
@@ -112,12 +77,10 @@ def _anchor_filters(rows: DataFrame, length: int, crowd: int) -> np.ndarray:
     repeated = rows.select("data").mapInArrow(hashes, "anchor long").groupBy("anchor").count().where("count > 1")
     spot = F.pmod("anchor", F.lit(FILTER_BITS))
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
-    words = repeated.select(F.shiftright(spot, 6).alias("word"), flag.alias("flag"), F.when(F.col("count") > crowd, flag).otherwise(F.lit(0)).alias("crowded"))
-    found = words.groupBy("word").agg(F.bit_or("flag").alias("flag"), F.bit_or("crowded").alias("crowded")).toArrow()
-    out = np.zeros((2, FILTER_BITS // 64), np.uint64)
-    for bits, name in zip(out, ("flag", "crowded")):
-        bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
-    return out
+    found = repeated.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(flag).alias("flag")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[found.column("word").to_numpy()] = found.column("flag").to_numpy().view(np.uint64)
+    return bits
 
 
 def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -125,31 +88,54 @@ def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _runs_by_window(contexts: DataFrame, length: int) -> DataFrame:
-    """The repeated windows of each context, as runs of places in it. Each different window
-    is left to the first context that has it; the others of a context are repeated."""
-    this = ["content", "first_id", "first_at"]
-    last = F.octet_length("context") - length
-    each = contexts.select(*this, "context", F.explode(F.sequence(F.lit(0), last)).alias("k"))
-    digest = F.unhex(F.substring(F.sha2(F.substring("context", F.col("k") + 1, F.lit(length)), 256), 1, 32))
-    owners = each.groupBy(digest.alias("window")).agg(F.min(F.struct("first_id", "first_at", "content", "k")).alias("owner"))
-    own = owners.select("owner.*").groupBy(*this).agg(F.sort_array(F.collect_list("k")).alias("own"))
-    edges = F.concat(F.array(F.lit(-1)), F.coalesce("own", F.array().cast("array<int>")), F.array(last + 1))
-    between = lambda e: F.transform(F.slice(e, 2, F.size(e)), lambda x, k: F.struct((F.get(e, k) + 1).cast("long").alias("first"), (x - 1).cast("long").alias("last")))
-    runs = F.filter(between(F.col("edges")), lambda r: r["first"] <= r["last"])
-    return contexts.join(own, this, "left").withColumn("edges", edges).select("anchor", *this, runs.alias("runs"))
-
-
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, slice_rows: int = 100_000, crowd: int = 1000) -> DataFrame:
+def _range_sizes(windows: int) -> list[int]:
+    """How many windows the ranges of each round span at most; the last round's have one."""
+    sizes = [1]
+    while sizes[0] * SPLIT < windows:
+        sizes.insert(0, sizes[0] * SPLIT)
+    return sizes
+
+
+def settle_ranges(contexts: DataFrame, size: int, length: int) -> DataFrame:
+    """One round. ``contexts`` has the bytes ``piece`` of the windows that start at the
+    places ``low`` and on, counted from a common origin for each anchor. Each range of
+    ``size`` places gives a row if it is ``repeated`` or must be ``split``, and the row of a
+    context with ``copies`` is kept in any case."""
+    high = F.col("low") + F.octet_length("piece") - length
+    start = F.col("range") * size
+    end = F.least(start + size - 1, F.lit(length - GRAM))
+    low = F.greatest("low", start)
+    ranges = contexts.select("*", F.explode(F.sequence(F.floor(F.col("low") / size).cast("int"), F.floor(high / size).cast("int"))).alias("range")).select(
+        "anchor", "content", "first", "left", "range",
+        (F.col("copies") & (low == F.col("left"))).alias("copies"),
+        low.alias("low"),
+        F.substring("piece", low - F.col("low") + 1, F.least(high, end) - low + length).alias("piece"),
+    )
+    middle = F.substring("piece", end - F.col("low") + 1, start + length - end)
+    # Two hashes with different seeds: equal only for equal bytes, in a collection of any size.
+    keyed = ranges.withColumns({"one": F.xxhash64(middle), "two": F.xxhash64(F.lit(1), middle)})
+    whole = F.xxhash64("low", "piece")
+    met = keyed.groupBy("range", "one", "two").agg(F.min("first").alias("owner"), (F.min(whole) == F.max(whole)).alias("alike"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = keyed.join(met, ["range", "one", "two"], "left")
+    split = F.coalesce(~F.col("alike"), F.lit(False))
+    return found.select(
+        "anchor", "content", "first", "left", "copies", "low",
+        (F.col("low") + F.octet_length("piece") - length).alias("high"),
+        F.coalesce(F.col("alike") & (F.col("first") != F.col("owner")), F.lit(False)).alias("repeated"),
+        split.alias("split"),
+        F.when(split, F.col("piece")).alias("piece"),
+    ).where("repeated OR split OR copies")
+
+
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """``id``, ``version`` (a hash of the text) and ``spans``, the bytes of each text that a
     string of ``length`` bytes covers which also starts earlier: in a smaller id, or before
-    in the same text. Texts without an id are left out. The contexts of an anchor are
-    compared together if it occurs at most ``crowd`` times, or else window by window."""
+    in the same text. Texts without an id are left out."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
     rows = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).cast("binary").alias("data")
     )
-    known = spark.sparkContext.broadcast(_anchor_filters(rows, length, crowd))
+    known = spark.sparkContext.broadcast(_repeated_anchors(rows, length))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
@@ -158,54 +144,30 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for name, version, data in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = data.as_py()
                 hashes, place, first, last = anchors(data, length)
-                repeated, crowded = (_holds(bits, hashes) for bits in known.value)
-                for k in np.flatnonzero(repeated):
+                for k in np.flatnonzero(_holds(known.value, hashes)):
                     a, z = int(first[k]), int(last[k]) + length
-                    out.append((name, version, int(hashes[k].view(np.int64)), length - GRAM - int(place[k]) + a, a, bool(crowded[k]), data[a:z]))
+                    out.append((name, version, int(hashes[k].view(np.int64)), length - GRAM - int(place[k]) + a, a, data[a:z]))
             if out:
-                kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.bool_(), pa.binary()]
+                kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
                 columns = [pa.array([x.as_py() for x in c] if k < 2 else c, t) for k, (c, t) in enumerate(zip(zip(*out), kinds))]
-                yield pa.record_batch(columns, ["id", "version", "anchor", "left", "at", "crowded", "context"])
-
-    def compare(batches):
-        held = None
-        for batch in batches:
-            part = pa.Table.from_batches([batch])
-            held = part if held is None else pa.concat_tables([held, part])
-            if held.num_rows >= slice_rows:
-                group = held.column("anchor").to_numpy()
-                whole = int(np.searchsorted(group, group[-1]))  # the last anchor may go on
-                if whole:
-                    yield from compared(held.slice(0, whole))
-                    held = held.slice(whole)
-        if held is not None and held.num_rows:
-            yield from compared(held)
-
-    def compared(part):
-        ids = np.unique(part.column("first_id").to_numpy(), return_inverse=True)[1]
-        rank = np.empty(part.num_rows, np.int64)
-        rank[np.lexsort((part.column("first_at").to_numpy(), ids))] = np.arange(part.num_rows)
-        group = np.unique(part.column("anchor").to_numpy(), return_inverse=True)[1]
-        left, contexts = part.column("left").to_numpy(), part.column("context").to_pylist()
-        found = repeated_starts(group, contexts, left, rank, length)
-        runs = [_runs(f[a : a + len(c) - length + 1]) for f, a, c in zip(found, left, contexts)]
-        span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-        table = part.select(["anchor", "content", "first_id", "first_at"]).append_column("runs", pa.array(runs, span))
-        yield from table.combine_chunks().to_batches()
+                yield pa.record_batch(columns, ["id", "version", "anchor", "left", "at", "context"])
 
     contexts = os.path.join(folder, "contexts")
-    rows.mapInArrow(cut, f"id {kind}, version long, anchor long, left long, at long, crowded boolean, context binary").write.option("compression", "zstd").parquet(contexts)
+    rows.mapInArrow(cut, f"id {kind}, version long, anchor long, left int, at long, context binary").write.option("compression", "zstd").parquet(contexts)
     held = spark.read.parquet(contexts).withColumn("content", F.xxhash64("context"))
     # Copies of a context count once, so a passage with very many copies stays small.
-    different = held.groupBy("anchor", "left", "crowded", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-    lined_up = different.select("anchor", "left", "crowded", "content", "context", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
-    runs = f"anchor long, content long, first_id {kind}, first_at long, runs array<struct<first: long, last: long>>"
-    marked = os.path.join(folder, "marked")
-    lined_up.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, runs).write.parquet(marked)
-    _runs_by_window(lined_up.where("crowded"), length).write.mode("append").parquet(marked)
-    own = (F.col("id") == F.col("first_id")) & (F.col("at") == F.col("first_at"))
+    different = held.groupBy("anchor", "left", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"), (F.count("*") > 1).alias("copies"))
+    open_ranges = different.select("anchor", "content", "first", "left", "copies", F.col("left").alias("low"), F.col("context").alias("piece"))
+    rounds = []
+    for size in _range_sizes(length - GRAM + 1):
+        rounds.append(os.path.join(folder, f"ranges_of_{size}"))
+        settle_ranges(open_ranges, size, length).write.option("compression", "zstd").parquet(rounds[-1])
+        open_ranges = spark.read.parquet(rounds[-1]).where("split").withColumn("copies", F.lit(False))
+    run = F.struct((F.col("low") - F.col("left")).alias("first"), (F.col("high") - F.col("left")).alias("last"))
+    settled = spark.read.parquet(*rounds).where("repeated OR copies").groupBy("anchor", "content").agg(F.min("first").alias("first"), F.collect_list(F.when(F.col("repeated"), run)).alias("runs"))
+    own = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
     size = F.octet_length("context").cast("long")
-    spans = held.select("id", "version", "anchor", "content", "at", size.alias("size")).join(spark.read.parquet(marked), ["anchor", "content"]).select(
+    spans = held.select("id", "version", "anchor", "content", "at", size.alias("size")).join(settled, ["anchor", "content"]).select(
         "id",
         "version",
         F.explode(
@@ -216,10 +178,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return spans.groupBy("id", "version").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, crowd: int = 1000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """A row per row of ``docs``: its id, ``n_bytes`` of the text, the removed ``spans`` as
     maximal runs, and ``kept``, the bytes that are left, joined. A NULL text is empty."""
-    repeats = find_repeats(docs, id_col, text_col, length, crowd=crowd)
+    repeats = find_repeats(docs, id_col, text_col, length)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     joined = rows.join(repeats.withColumnRenamed("id", "doc_id"), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
     kind = docs.schema[id_col].dataType.simpleString()

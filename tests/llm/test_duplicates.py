@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -109,21 +110,43 @@ def test_repeated_passages_match_brute_force(spark):
     assert want[46] == (1, b"")
 
 
-def test_a_common_line_is_compared_window_by_window(spark):
+def test_a_common_line_between_different_texts(spark):
     pick = random.Random(12)
     letters = lambda n: "".join(pick.choices("abcd \n", k=n))
     line = letters(150)
     rows = [(k, letters(200) + line[pick.randrange(40) :] + letters(200)) for k in range(60)] + [(60, line * 3), (61, letters(90))]
     rows.append((62, rows[3][1]))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    data = docs.select(F.col("text").cast("binary").alias("data"))
-    repeated, crowded = repeated_passages._anchor_filters(data, 100, 20)
-    of_line = repeated_passages.anchors(line[40:].encode(), 100)[0]
-    assert repeated_passages._holds(crowded, of_line).all() and np.bitwise_count(crowded).sum() < np.bitwise_count(repeated).sum()
     want = {k: (n, t) for k, (n, t) in without_repeats(rows, 100).items()}
-    for crowd in (1, 20, 1000):
-        found = repeated_passages.remove_repeats(docs, crowd=crowd).collect()
-        assert {r.doc_id: (len(r.spans or ()), bytes(r.kept)) for r in found} == want
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (len(r.spans or ()), bytes(r.kept)) for r in found} == want
+
+
+@pytest.mark.parametrize("length", [33, 64, 250])
+def test_repeats_of_other_lengths(spark, length):
+    pick = random.Random(length)
+    letters = lambda n: "".join(pick.choices("ab", k=n))
+    line = letters(400)
+    rows = [(k, letters(90) + line[pick.randrange(150) : 400 - pick.randrange(150)] + letters(90)) for k in range(40)]
+    want = {k: (n, t) for k, (n, t) in without_repeats(rows, length).items()}
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=length).collect()
+    assert {r.doc_id: (len(r.spans or ()), bytes(r.kept)) for r in found} == want
+
+
+def test_rows_of_a_round_grow_with_the_contexts(spark):
+    """A line in every document: ten times the documents make ten times the rows, not more."""
+    pick = random.Random(13)
+    letters = lambda n: bytes(pick.choices(range(256), k=n))
+    line = letters(100)
+    made = []
+    for n in (20, 200):
+        pieces = [(7, k, (k, 0), 0, False, 0, bytearray(letters(29) + bytes([k]) + line + bytes([k]) + letters(37))) for k in range(n)]
+        contexts = spark.createDataFrame(pieces, "anchor long, content long, first struct<id: long, at: long>, left int, copies boolean, low int, piece binary")
+        made.append(0)
+        for size in repeated_passages._range_sizes(69):
+            contexts = repeated_passages.settle_ranges(contexts, size, 100)
+            made[-1] += contexts.count()
+            contexts = contexts.where("split")
+    assert made[0] > 20 and made[1] <= 11 * made[0]
 
 
 def test_no_text_has_no_repeats(spark):
