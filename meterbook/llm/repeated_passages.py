@@ -8,7 +8,8 @@ Texts are cut in a way that depends only on the text nearby: the anchor of a win
 ``length`` bytes is its sub-string of ``GRAM`` bytes with the least hash. Equal windows have
 equal anchors at equal places. Consecutive windows with one anchor make a context of under
 ``2 * length`` bytes, and windows can only be equal in contexts that line up at one anchor.
-A filter of fixed size leaves out most anchors that occur once.
+A filter of fixed size leaves out most anchors that occur once. Another tells which have
+different contexts: only those need their bytes, as equal contexts repeat the first of them.
 
 The windows of a context are then settled in a few rounds, a range of them at a time. All
 windows of a range share the bytes in its middle. A range whose middle no other context has
@@ -24,6 +25,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Hash and place of each anchor, and the first and last start of its windows."""
+    """Hash and place of each anchor, the first and last start of its windows, and a hash
+    of its context."""
     n = len(data) - GRAM + 1
     width = length - GRAM + 1
     if n < width:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
     one, none = np.ones(1, np.uint64), np.zeros(1, np.uint64)
     powers = np.cumprod(np.concatenate([one, np.full(len(data) - 1, BASE)]))
     back = np.cumprod(np.concatenate([one, np.full(n - 1, INVERSE)]))
@@ -62,25 +65,29 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[: n - width + 1], least[width - span :][: n - width + 1])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     place = (least[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
-    return hashes[place], place, first, np.concatenate([first[1:], [len(least)]]) - 1
+    last = np.concatenate([first[1:], [len(least)]]) - 1
+    return hashes[place], place, first, last, _mixed((sums[last + length] - sums[first]) * back[first])
 
 
-def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
-    """A filter with a bit per hash value, in words of 64: set for anchors that occur twice
-    or more, and for few others."""
+def _anchor_filters(rows: DataFrame, length: int) -> np.ndarray:
+    """Two filters with a bit per hash value, in words of 64: set for anchors that occur
+    twice or more, and for those with different contexts."""
 
     def hashes(batches):
         for batch in batches:
-            found = [anchors(t.as_py(), length)[0] for t in batch.column("data")]
-            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["anchor"])
+            found = [anchors(t.as_py(), length)[::4] for t in batch.column("data")]
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *c]).view(np.int64)) for c in (zip(*found) if found else ((), ()))], ["anchor", "context"])
 
-    repeated = rows.select("data").mapInArrow(hashes, "anchor long").groupBy("anchor").count().where("count > 1")
+    each = rows.select("data").mapInArrow(hashes, "anchor long, context long").groupBy("anchor")
+    repeated = each.agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("varied")).where("n > 1")
     spot = F.pmod("anchor", F.lit(FILTER_BITS))
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
-    found = repeated.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(flag).alias("flag")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[found.column("word").to_numpy()] = found.column("flag").to_numpy().view(np.uint64)
-    return bits
+    words = repeated.select(F.shiftright(spot, 6).alias("word"), flag.alias("repeated"), F.when(F.col("varied"), flag).otherwise(F.lit(0)).alias("varied"))
+    found = words.groupBy("word").agg(F.bit_or("repeated").alias("repeated"), F.bit_or("varied").alias("varied")).toArrow()
+    out = np.zeros((2, FILTER_BITS // 64), np.uint64)
+    for bits, name in zip(out, ("repeated", "varied")):
+        bits[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
+    return out
 
 
 def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -99,15 +106,13 @@ def _range_sizes(windows: int) -> list[int]:
 def settle_ranges(contexts: DataFrame, size: int, length: int) -> DataFrame:
     """One round. ``contexts`` has the bytes ``piece`` of the windows that start at the
     places ``low`` and on, counted from a common origin for each anchor. Each range of
-    ``size`` places gives a row if it is ``repeated`` or must be ``split``, and the row of a
-    context with ``copies`` is kept in any case."""
+    ``size`` places gives a row if it is ``repeated`` or must be ``split``."""
     high = F.col("low") + F.octet_length("piece") - length
     start = F.col("range") * size
     end = F.least(start + size - 1, F.lit(length - GRAM))
     low = F.greatest("low", start)
     ranges = contexts.select("*", F.explode(F.sequence(F.floor(F.col("low") / size).cast("int"), F.floor(high / size).cast("int"))).alias("range")).select(
         "anchor", "content", "first", "left", "range",
-        (F.col("copies") & (low == F.col("left"))).alias("copies"),
         low.alias("low"),
         F.substring("piece", low - F.col("low") + 1, F.least(high, end) - low + length).alias("piece"),
     )
@@ -116,15 +121,13 @@ def settle_ranges(contexts: DataFrame, size: int, length: int) -> DataFrame:
     keyed = ranges.withColumns({"one": F.xxhash64(middle), "two": F.xxhash64(F.lit(1), middle)})
     whole = F.xxhash64("low", "piece")
     met = keyed.groupBy("range", "one", "two").agg(F.min("first").alias("owner"), (F.min(whole) == F.max(whole)).alias("alike"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = keyed.join(met, ["range", "one", "two"], "left")
-    split = F.coalesce(~F.col("alike"), F.lit(False))
-    return found.select(
-        "anchor", "content", "first", "left", "copies", "low",
+    return keyed.join(met, ["range", "one", "two"]).select(
+        "anchor", "content", "first", "left", "low",
         (F.col("low") + F.octet_length("piece") - length).alias("high"),
-        F.coalesce(F.col("alike") & (F.col("first") != F.col("owner")), F.lit(False)).alias("repeated"),
-        split.alias("split"),
-        F.when(split, F.col("piece")).alias("piece"),
-    ).where("repeated OR split OR copies")
+        (F.col("alike") & (F.col("first") != F.col("owner"))).alias("repeated"),
+        (~F.col("alike")).alias("split"),
+        F.when(~F.col("alike"), F.col("piece")).alias("piece"),
+    ).where("repeated OR split")
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -135,7 +138,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).cast("binary").alias("data")
     )
-    known = spark.sparkContext.broadcast(_repeated_anchors(rows, length))
+    known = spark.sparkContext.broadcast(_anchor_filters(rows, length))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
@@ -143,31 +146,37 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             out = []
             for name, version, data in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = data.as_py()
-                hashes, place, first, last = anchors(data, length)
-                for k in np.flatnonzero(_holds(known.value, hashes)):
+                hashes, place, first, last, _ = anchors(data, length)
+                repeated, varied = (_holds(bits, hashes) for bits in known.value)
+                for k in np.flatnonzero(repeated):
                     a, z = int(first[k]), int(last[k]) + length
-                    out.append((name, version, int(hashes[k].view(np.int64)), length - GRAM - int(place[k]) + a, a, data[a:z]))
+                    context = data[a:z]
+                    content = int.from_bytes(xxhash.xxh64_digest(context), "big", signed=True)
+                    out.append((name, version, int(hashes[k].view(np.int64)), content, length - GRAM - int(place[k]) + a, a, z - a, context if varied[k] else None))
             if out:
-                kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+                kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array([x.as_py() for x in c] if k < 2 else c, t) for k, (c, t) in enumerate(zip(zip(*out), kinds))]
-                yield pa.record_batch(columns, ["id", "version", "anchor", "left", "at", "context"])
+                yield pa.record_batch(columns, ["id", "version", "anchor", "content", "left", "at", "size", "context"])
 
     contexts = os.path.join(folder, "contexts")
-    rows.mapInArrow(cut, f"id {kind}, version long, anchor long, left int, at long, context binary").write.option("compression", "zstd").parquet(contexts)
-    held = spark.read.parquet(contexts).withColumn("content", F.xxhash64("context"))
+    schema = f"id {kind}, version long, anchor long, content long, left int, at long, size long, context binary"
+    rows.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(contexts)
+    held = spark.read.parquet(contexts)
     # Copies of a context count once, so a passage with very many copies stays small.
-    different = held.groupBy("anchor", "left", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"), (F.count("*") > 1).alias("copies"))
-    open_ranges = different.select("anchor", "content", "first", "left", "copies", F.col("left").alias("low"), F.col("context").alias("piece"))
+    different = held.where("context IS NOT NULL").groupBy("anchor", "left", "content", "context").agg(F.min(F.struct("id", "at")).alias("first"))
+    open_ranges = different.select("anchor", "content", "first", "left", F.col("left").alias("low"), F.col("context").alias("piece"))
     rounds = []
     for size in _range_sizes(length - GRAM + 1):
         rounds.append(os.path.join(folder, f"ranges_of_{size}"))
         settle_ranges(open_ranges, size, length).write.option("compression", "zstd").parquet(rounds[-1])
-        open_ranges = spark.read.parquet(rounds[-1]).where("split").withColumn("copies", F.lit(False))
+        open_ranges = spark.read.parquet(rounds[-1]).where("split")
     run = F.struct((F.col("low") - F.col("left")).alias("first"), (F.col("high") - F.col("left")).alias("last"))
-    settled = spark.read.parquet(*rounds).where("repeated OR copies").groupBy("anchor", "content").agg(F.min("first").alias("first"), F.collect_list(F.when(F.col("repeated"), run)).alias("runs"))
+    runs = spark.read.parquet(*rounds).where("repeated").groupBy("anchor", "content").agg(F.collect_list(run).alias("runs"))
+    firsts = held.groupBy("anchor", "content").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    firsts.join(runs, ["anchor", "content"], "left").where("n > 1 OR runs IS NOT NULL").drop("n").write.parquet(os.path.join(folder, "settled"))
+    settled = spark.read.parquet(os.path.join(folder, "settled"))
     own = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
-    size = F.octet_length("context").cast("long")
-    spans = held.select("id", "version", "anchor", "content", "at", size.alias("size")).join(settled, ["anchor", "content"]).select(
+    spans = held.select("id", "version", "anchor", "content", "at", "size").join(settled, ["anchor", "content"]).select(
         "id",
         "version",
         F.explode(

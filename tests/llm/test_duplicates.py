@@ -139,8 +139,8 @@ def test_rows_of_a_round_grow_with_the_contexts(spark):
     line = letters(100)
     made = []
     for n in (20, 200):
-        pieces = [(7, k, (k, 0), 0, False, 0, bytearray(letters(29) + bytes([k]) + line + bytes([k]) + letters(37))) for k in range(n)]
-        contexts = spark.createDataFrame(pieces, "anchor long, content long, first struct<id: long, at: long>, left int, copies boolean, low int, piece binary")
+        pieces = [(7, k, (k, 0), 0, 0, bytearray(letters(29) + bytes([k]) + line + bytes([k]) + letters(37))) for k in range(n)]
+        contexts = spark.createDataFrame(pieces, "anchor long, content long, first struct<id: long, at: long>, left int, low int, piece binary")
         made.append(0)
         for size in repeated_passages._range_sizes(69):
             contexts = repeated_passages.settle_ranges(contexts, size, 100)
