@@ -87,8 +87,10 @@ def passage_distance(item: np.ndarray, region: np.ndarray) -> tuple[int, int, in
 class PassageIndex:
     """Items by the keys of their walks, for each length of window.
 
-    ``repeats`` walks are added per length until edited copies of the items, at the largest
-    allowed distance, are hit with probability ``recall``.
+    Walks are added per length until edited copies of the items, at the largest allowed
+    distance, are hit with probability ``recall``. Where ``most_repeats`` walks do not reach
+    it, the length has no tables: its items are compared with every place that shares enough
+    neighbouring words.
     """
 
     edits: float = 0.2
@@ -123,7 +125,7 @@ class PassageIndex:
                 for k, key in enumerate(keys.tolist()):
                     table[key].append(k)
                 tables.append(dict(table))
-            self.tables[length] = tables
+            self.tables[length] = tables if found.mean() >= self.recall else []
         return self
 
     def pair_keys(self, ids: np.ndarray) -> np.ndarray:
@@ -154,6 +156,17 @@ class PassageIndex:
         sizes = high - low + 1
         return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
+    def _candidates(self, length: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, Iterable[int]]]:
+        """Positions in ``windows``, and the items of ``length`` words they may hold."""
+        if not self.tables[length]:
+            yield np.arange(len(windows)), range(len(self.items[length]))
+        for repeat, table in enumerate(self.tables[length]):
+            hashed = sampled_keys(windows, repeat, self.samples)
+            keys_of_items = np.sort(np.fromiter(table, np.uint64))
+            nearest = keys_of_items[np.minimum(np.searchsorted(keys_of_items, hashed), len(table) - 1)]
+            for key in np.unique(hashed[hashed == nearest]):
+                yield np.flatnonzero(hashed == key), table[int(key)]
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, int, int]]:
         """``(text, item, edits, first word, word after the last)`` of each item that one
         of ``texts`` contains, at its best place. Texts are given by their position."""
@@ -175,22 +188,17 @@ class PassageIndex:
             windows = np.lib.stride_tricks.sliding_window_view(ids, length)[starts]
             next_pairs = np.lib.stride_tricks.sliding_window_view(pair_at, length - 1)
             hits = defaultdict(set)
-            for repeat, table in enumerate(self.tables[length] if len(starts) else ()):
-                hashed = sampled_keys(windows, repeat, self.samples)
-                keys_of_items = np.sort(np.fromiter(table, np.uint64))
-                nearest = keys_of_items[np.minimum(np.searchsorted(keys_of_items, hashed), len(table) - 1)]
-                for key in np.unique(hashed[hashed == nearest]):
-                    same = np.flatnonzero(hashed == key)
-                    for item in table[int(key)]:
-                        own = np.searchsorted(self.pairs, np.unique(self.pair_keys(group[item][1])))
-                        marked[own] = True
-                        close = starts[same][marked[next_pairs[starts[same]]].sum(axis=1) >= len(own) - 2 * allowed]
-                        held = np.sort(next_pairs[close], axis=1)
-                        shared = marked[held]
-                        shared[:, 1:] &= held[:, 1:] != held[:, :-1]  # a repeated pair counts once
-                        marked[own] = False
-                        for at in close[shared.sum(axis=1) >= len(own) - 2 * allowed].tolist():
-                            hits[int(np.searchsorted(bounds, at, "right")) - 1, item].add(at)
+            for same, items in self._candidates(length, windows) if len(starts) else ():
+                for item in items:
+                    own = np.searchsorted(self.pairs, np.unique(self.pair_keys(group[item][1])))
+                    marked[own] = True
+                    close = starts[same][marked[next_pairs[starts[same]]].sum(axis=1) >= len(own) - 2 * allowed]
+                    held = np.sort(next_pairs[close], axis=1)
+                    shared = marked[held]
+                    shared[:, 1:] &= held[:, 1:] != held[:, :-1]  # a repeated pair counts once
+                    marked[own] = False
+                    for at in close[shared.sum(axis=1) >= len(own) - 2 * allowed].tolist():
+                        hits[int(np.searchsorted(bounds, at, "right")) - 1, item].add(at)
             for (text, item), places in hits.items():
                 if text == len(texts):
                     continue

@@ -137,8 +137,8 @@ URL_RULES = (
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict: the written rule's, or else that of rules mined from the
-    pages which written rules decide and reliable on all pages."""
+    """Every page's verdict: the written rule's, or else that of rules mined from the pages
+    which written rules decide. A mined rule must foretell written rules hidden from it."""
     url = F.col("url")
     pages = _table(spark, folder, "pages").select("page_id", "url", url_rules.url_host(url).alias("host"), url_rules.url_path(url).alias("path"))
     ruled = pages.select(
@@ -146,7 +146,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         url_rules.written_rule(F.col("host"), F.col("path"), URL_RULES, lambda r: r[0] + r[1]).alias("rule"),
         url_rules.written_rule(F.col("host"), F.col("path"), URL_RULES, lambda r: r[2]).alias("ruled"),
     )
-    judged = url_rules.label_by_rules(ruled, "url", url_rules.mine_rules(ruled, "url", "ruled"), "allow")
+    judged = url_rules.label_by_rules(ruled, "url", url_rules.mine_rules(ruled, "url", "ruled", "rule"), "allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", "mined_label").alias("verdict"))
 
 

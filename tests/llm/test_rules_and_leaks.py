@@ -3,6 +3,7 @@ for the tests."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -11,6 +12,7 @@ import string
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
 from meterbook.llm import decontamination, risk_rules, secrets, url_rules
@@ -59,6 +61,30 @@ def test_tokens_found_mostly_on_unlabelled_pages_make_no_rule(spark):
     assert {r.mined_label: r["count"] for r in judged} == {"allow": 100, "block": 1}
 
 
+def test_rules_must_foretell_sources_hidden_from_them(spark):
+    kinds = {("a.net", "x"): "one", ("b.net", "y"): "two", ("a.com", "x"): "three", ("b.com", "z"): "four", ("c.com", "ads"): "five", ("d.org", "ads"): None, ("e.net", "w"): None}
+    labels = {"one": "block", "two": "block", "three": "allow", "four": "allow", "five": "block", None: None}
+    rows = [(f"http://{host}/{part}/{k}", labels[source], source) for (host, part), source in kinds.items() for k in range(40)]
+    pages = spark.createDataFrame([*rows, (None, "allow", "six"), ("http://f.net/", None, "six")], "url string, label string, source string")
+    mined = url_rules.mine_rules(pages, "url", "label", "source")
+    # Brute force over all sets of tokens: learn without one source, then ask about its pages.
+    urls = [({f"host {t}" for t in host.split(".")} | {f"path {part}", "path 0"}, labels[s], s) for (host, part), s in kinds.items() if s]
+    want = set()
+    for size in range(1, 5):
+        for tokens in {c for held, _, _ in urls for c in itertools.combinations(sorted(held), size)}:
+            met = [(label, s) for held, label, s in urls if held >= set(tokens)]
+            for label in ("allow", "block"):
+                tested = [one == label for one, s in met if (rest := [x for x, other in met if other != s]) and set(rest) == {label}]
+                if tested and all(tested):
+                    want.add((tokens, label))
+    assert {(tuple(sorted(r.tokens)), r.label) for r in mined.collect()} == want and (("host net",), "block") in want
+    odd = pages.where("label IS NULL").selectExpr("url", "'kept' AS best", "1 AS mined_tokens", "2 AS salt", "3 AS `row`", "map(1, 2) AS `a.b`", "'old' AS mined_label")
+    judged = url_rules.label_by_rules(odd, "url", mined, "allow")
+    assert judged.columns == odd.columns
+    found = Counter((r.url.split("/")[2], r.best, r.mined_tokens, r.salt, r.row, r["a.b"][1], r.mined_label) for r in judged.collect())
+    assert found == {(host, "kept", 1, 2, 3, 2, label): n for host, label, n in (("d.org", "allow", 40), ("e.net", "block", 40), ("f.net", "block", 1))}
+
+
 def test_text_signals_match_brute_force(spark):
     pick = random.Random(8)
     texts = ["".join(pick.choices(["a", "b", "ab", " ", " ", "\t", "\n", "#", "é\x85", "<|>", "\r\n"], k=pick.randrange(200))) for _ in range(150)]
@@ -152,9 +178,32 @@ def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark):
     assert decontamination.find_benchmark_passages(table, benchmark.limit(0)).count() == 0
 
 
-def test_distance_to_a_passage_matches_the_full_table():
-    import numpy as np
+def test_search_by_walks_finds_what_comparing_everything_finds(spark):
+    pick = random.Random(12)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=4)) for _ in range(60)]
+    items = [(k, " ".join(pick.choices(words, k=pick.choice((8, 12, 20))))) for k in range(30)]
+    texts = [None, "", "word " * 3000]
+    for _, item in items * 4:
+        edited = item.split()
+        for _ in range(pick.randint(0, len(edited) // 3)):
+            at = pick.randrange(len(edited))
+            edited[at : at + pick.randint(0, 1)] = pick.choice([[], [pick.choice(words)]])
+        texts.append(" ".join(pick.choices(words, k=pick.randrange(30)) + edited + pick.choices(words, k=pick.randrange(30))))
+    number = {w: k + 1 for k, w in enumerate(words)}
+    ids = lambda text: np.array([number.get(w, 0) for w in (text or "").split()], np.int32)
+    want = {}
+    for t, text in enumerate(texts):
+        for k, item in items:
+            edits = decontamination.passage_distance(ids(item), ids(text))[0]
+            if edits <= int(0.2 * len(ids(item))):
+                want[t, k] = edits
+    search = lambda **options: {(t, k): edits for t, k, edits, _, _ in decontamination.PassageIndex.build(items, **options).search(texts)}
+    assert search(most_repeats=0) == want  # without walks every place is compared
+    walked = search()
+    assert want.items() >= walked.items() and len(walked) >= 0.95 * len(want) >= 60
+
 
+def test_distance_to_a_passage_matches_the_full_table():
     pick = random.Random(7)
     for _ in range(200):
         item, region = pick.choices(range(4), k=pick.randint(1, 8)), pick.choices(range(4), k=pick.randint(1, 14))
