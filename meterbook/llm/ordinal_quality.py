@@ -7,14 +7,14 @@ grade, and for every grade the probability of reaching it, by which texts are se
 
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from operator import eq
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -46,12 +46,12 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Iterable[str | None], grades: Iterable[int], buckets: int = 1 << 18, least_z: float = 5.0, penalty: float = 1.0, steps: int = 150) -> "OrdinalModel":
-        """Maximum likelihood with a ridge penalty, over the features whose texts' mean grade
+    def fit(cls, pairs: Sequence[tuple[np.ndarray, np.ndarray]], grades: Iterable[int], buckets: int = 1 << 18, least_z: float = 5.0, penalty: float = 1.0, steps: int = 150) -> "OrdinalModel":
+        """``pairs`` has each text's features and their values. The fit is the maximum
+        likelihood with a ridge penalty, over the features whose texts' mean grade
         is at least ``least_z`` standard errors away from that of all texts. Words that say
         nothing would otherwise add up in long texts."""
         grades = np.array(list(grades), np.int64)
-        pairs = [text_features(t, buckets) for t in texts]
         row = np.repeat(np.arange(len(pairs), dtype=np.int32), [len(f) for f, _ in pairs])
         feature, value = (np.concatenate(c) if pairs else np.zeros(0) for c in (list(zip(*pairs)) or [[], []]))
         feature = feature.astype(np.int32)
@@ -92,32 +92,54 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -35, 35)))
 
 
-def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample: int = 10_000) -> OrdinalModel:
+def fit_on_ratings(
+    docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample: int = 10_000, buckets: int = 1 << 18
+) -> OrdinalModel:
     """A model fitted on at most about ``sample`` rated documents, picked by hash of the id.
-    ``ratings`` has the id and the grade, from 0; rows without a grade teach nothing."""
+    ``ratings`` has the id and the grade, from 0; rows without a grade teach nothing. Texts
+    stay in the tasks: each sends at most ``buckets`` features, however long it is."""
+
+    @F.pandas_udf("struct<features: binary, values: binary>")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            features, values = text_features(text, buckets)
+            different, place = np.unique(features, return_inverse=True)
+            out.append((different.astype(np.int32).tobytes(), np.bincount(place, values, len(different)).astype(np.float32).tobytes()))
+        return pd.DataFrame(out, columns=["features", "values"])
+
     rated = ratings.where(F.col(grade_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(grade_col).alias("grade"))
     share = sample / max(sample, rated.count())
     picked = rated.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id").orderBy("id", "text", "grade").toLocalIterator()
-    grades: list[int] = []
-
-    def texts():
-        for row in rows:
-            grades.append(row["grade"])
-            yield row["text"]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id").select("id", "grade", hashed("text").alias("hashed"))
+    pairs, grades = [], []
+    for row in rows.orderBy("id", "grade", "hashed").toLocalIterator():
+        pairs.append((np.frombuffer(row["hashed"]["features"], np.int32), np.frombuffer(row["hashed"]["values"], np.float32)))
+        grades.append(row["grade"])
+    return OrdinalModel.fit(pairs, grades, buckets)
 
-    held = list(texts())
-    return OrdinalModel.fit(held, grades)
 
-
-def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with the struct ``rating`` last: ``expected_grade``, and ``reaches``, the
+def rating_function(spark: SparkSession, model: OrdinalModel) -> Callable[[str], Column]:
+    """A function from a text column to the struct of ``expected_grade`` and ``reaches``, the
     probability of each grade from 1 or a better one. A NULL text is rated as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<expected_grade: double, reaches: array<double>>")
     def rate(texts: pd.Series) -> pd.DataFrame:
         reach = shared.value.reach(texts) if len(texts) else np.zeros((0, 1))
         return pd.DataFrame({"expected_grade": reach.sum(axis=1), "reaches": list(reach)})
 
-    return docs.withColumn("rating", rate(text_col))
+    return rate
+
+
+def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text", rating_col: str = "rating") -> DataFrame:
+    """``docs`` with the ratings of ``rating_function`` as ``rating_col``, which takes the
+    place of a column of that name."""
+    return docs.withColumn(rating_col, rating_function(docs.sparkSession, model)(text_col))
+
+
+def keep_likely(docs: DataFrame, model: OrdinalModel, grade: int, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with their own columns, whose text reaches ``grade`` with a
+    probability of at least ``least``. All rows stay if no rating reached that grade."""
+    rate = rating_function(docs.sparkSession, model)
+    return docs.where(F.coalesce(F.get(rate(text_col)["reaches"], F.lit(grade - 1)) >= least, F.lit(True)))

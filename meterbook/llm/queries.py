@@ -84,12 +84,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected grade (toxic 0, poor 1, good 2) and the chance that it is
-    good; a document more likely good than not is kept."""
+    good; a document more likely good than not is kept. Without good ones among the labels
+    that chance is NULL and all are kept."""
     docs = _table(spark, folder, "documents")
     model = ordinal_quality.fit_on_ratings(docs, graded(_table(spark, folder, "labels")))
-    good = F.element_at("rating.reaches", 2)
+    good = F.get("rating.reaches", F.lit(1))
     rated = ordinal_quality.score_quality(docs.select("doc_id", "text"), model)
-    return rated.select("doc_id", F.col("rating.expected_grade").alias("expected_grade"), good.alias("p_good"), (good >= 0.5).alias("kept"))
+    return rated.select("doc_id", F.col("rating.expected_grade").alias("expected_grade"), good.alias("p_good"), F.coalesce(good >= 0.5, F.lit(True)).alias("kept"))
 
 
 def graded(labels: DataFrame) -> DataFrame:

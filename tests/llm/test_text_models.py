@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -65,3 +66,36 @@ def test_a_model_without_ratings_rates_all_alike(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
     model = ordinal_quality.fit_on_ratings(docs, spark.createDataFrame([], "doc_id long, grade int"))
     assert len({r.rating.expected_grade for r in ordinal_quality.score_quality(docs, model).collect()}) == 1
+    assert ordinal_quality.keep_likely(docs, model, grade=2).count() == 2
+
+
+def test_fit_is_the_most_likely_one():
+    pick = random.Random(5)
+    rows = [(x := pick.randrange(2), y := pick.randrange(3), min(2, max(0, x + pick.randrange(2) + (y == 2) - pick.randrange(2)))) for _ in range(150)]
+    pairs = [(np.array([0, 3]), np.array([x, y], np.float32)) for x, y, _ in rows]
+    model = ordinal_quality.OrdinalModel.fit(pairs, [g for *_, g in rows], buckets=4, least_z=0, steps=4000)
+
+    def loss(p):
+        if p[2] >= p[3]:
+            return math.inf
+        reach = lambda z: 1 / (1 + math.exp(-z))
+        total = (p[0] ** 2 + p[1] ** 2) / 2
+        for x, y, grade in rows:
+            tails = [1, *(reach(p[0] * x + p[1] * y - cut) for cut in p[2:]), 0]
+            total -= math.log(tails[grade] - tails[grade + 1])
+        return total
+
+    best, step = [0.0, 0.0, -1.0, 1.0], 1.0
+    while step > 1e-4:  # search along each parameter
+        near = min(([*best[:k], best[k] + d, *best[k + 1 :]] for k in range(4) for d in (step, -step)), key=loss)
+        best, step = (near, step) if loss(near) < loss(best) else (best, step / 2)
+    assert np.allclose([*model.weights[[0, 3]], *model.thresholds], best, atol=0.02)
+
+
+def test_documents_keep_their_own_columns(spark):
+    docs = spark.createDataFrame([(k, "good" if k % 2 else "bad", "own", k) for k in range(200)] + [(None, None, None, None)], "doc_id long, text string, rating string, hashed int")
+    model = ordinal_quality.fit_on_ratings(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS grade", "text"))
+    kept = ordinal_quality.keep_likely(docs, model, grade=1)
+    assert kept.schema == docs.schema and {(r.text, r.rating) for r in kept.where("doc_id IS NOT NULL").collect()} == {("good", "own")}
+    assert kept.where("doc_id IS NOT NULL").count() == 100
+    assert ordinal_quality.score_quality(docs, model, rating_col="graded").columns == [*docs.columns, "graded"]
