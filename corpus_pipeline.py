@@ -20,7 +20,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that the ordinal classifier finds more likely good than poor or toxic."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
     model = ordinal_quality.fit_on_ratings(docs, queries.graded(labels))
-    return ordinal_quality.score_quality(docs, model).where(F.element_at("rating.reaches", 2) >= 0.5).select(docs.columns)
+    return ordinal_quality.keep_likely(docs, model, grade=2)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
