@@ -95,8 +95,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     that links of at most ``max_bits`` bits make."""
     free = [sum(0xFF << 8 * k for k in c) for c in itertools.combinations(range(8), max_bits)]
     shared = F.array(*(F.struct(F.lit(k).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(_signed(~f & (1 << 64) - 1))).alias("bytes")) for k, f in enumerate(free)))
+    # The few bytes of a fingerprint become many entries, so all tasks should share them.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        prints.select("fingerprint").distinct()
+        prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
         .select("fingerprint", F.explode(shared).alias("entry"))
         .groupBy("entry.positions", "entry.bytes")
         .agg(F.collect_list("fingerprint").alias("met"))
