@@ -113,7 +113,7 @@ def fit_on_ratings(
     picked = rated.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id").select("id", "grade", hashed("text").alias("hashed"))
     pairs, grades = [], []
-    for row in rows.orderBy("id", "grade", "hashed").toLocalIterator():
+    for row in sorted(rows.collect()):  # sorted here, as Spark would hash the texts twice for it
         pairs.append((np.frombuffer(row["hashed"]["features"], np.int32), np.frombuffer(row["hashed"]["values"], np.float32)))
         grades.append(row["grade"])
     return OrdinalModel.fit(pairs, grades, buckets)
