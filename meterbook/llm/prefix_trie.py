@@ -95,7 +95,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
     if conversations is not None:
         keyed = keyed.unionByName(conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct(), allowMissingColumns=True)
-    in_order = keyed.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "role", "turn_key")
+    # Dealt by a hash of the id: for the bare column Spark may trust how the rows already lie and skip
+    # the shuffle, then lay them out otherwise while it runs, and tear conversations apart.
+    dealt = keyed.where("conv_id IS NOT NULL").repartition(F.xxhash64("conv_id"))
+    in_order = dealt.sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "role", "turn_key")
     steps = stored(in_order.select("conv_id", "turn_key", "bytes").mapInArrow(_walk, STEPS), "steps")
 
     # Identical conversations become one sequence, named after the smallest.

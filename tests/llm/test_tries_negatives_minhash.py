@@ -55,6 +55,20 @@ def test_trie_of_random_conversations(spark):
     assert {tuple(r) for r in got.collect()} == plain_trie(rows, [7, 8])
 
 
+def test_trie_of_turns_already_dealt_by_conversation(spark):
+    # Made-up turns. They fill several partitions, the ids one: no conversation may be split between them.
+    rows = [(c, turn, "user", f"{turn} {c % 3 if turn < 4 else c}") for c in range(400) for turn in range(c % 7)]
+    ids = [(c,) for c in range(400)]
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "2k")
+    try:
+        got = prefix_trie(spark.createDataFrame(rows, TURNS).repartition("conv_id"), spark.createDataFrame(ids, "conv_id long")).collect()
+    finally:
+        spark.conf.unset(smallest)
+    assert len(got) == len(set(got))
+    assert {tuple(r) for r in got} == plain_trie(rows, range(400))
+
+
 def test_trie_without_conversations_is_empty(spark):
     assert prefix_trie(spark.createDataFrame([], TURNS)).count() == 0
 
